@@ -8,6 +8,7 @@ would send every row of the key to one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,20 @@ def pick_max(df: DataFrame, keys: Sequence[str], rank: Sequence[Column],
     return best.select(*keys, *[F.col(f"__best.`{c}`").alias(c) for c in payload])
 
 
+def pick_min(df: DataFrame, keys: Sequence[str], rank: Sequence[Column],
+             payload: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the row whose ``rank`` tuple is smallest (NULL sorts first; use
+    ``c.isNull()`` before ``c`` to put NULLs last).  Ties go to the smallest payload."""
+    keys = list(keys)
+    if payload is None:
+        payload = [c for c in df.columns if c not in keys]
+    payload = [c for c in payload if c not in keys]
+    ranked = F.struct(*[r.alias(f"__r{i}") for i, r in enumerate(rank)],
+                      *[F.col(f"`{c}`") for c in payload])
+    best = df.groupBy(*keys).agg(F.min(ranked).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.`{c}`").alias(c) for c in payload])
+
+
 def desc_nulls_first_key(c: Column) -> list[Column]:
     """Rank columns for 'descending with NULL first' under ``pick_max``."""
     return [c.isNull(), c]
@@ -50,58 +65,86 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n:
     return out if rank_col else out.drop(name)
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
+def _view(df: DataFrame, label: str) -> str:
+    name = f"{label}_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(name)
+    return name
+
+
+def _quoted(cols: Sequence[str]) -> str:
+    return ", ".join(f"`{c}`" for c in cols)
+
+
+def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in a total ``order`` without funnelling them into one task.
+    """Number rows 1..n in a total ascending ``order`` (SQL expressions; negate a number for
+    descending) without funnelling them into one task.
 
     Rows are range-partitioned on the order and checkpointed so partition membership is
     fixed; each partition numbers its rows locally and adds the count of all rows in earlier
-    partitions.  Only one count per partition travels to the driver side of the plan.
-    ``order`` must be total (end with a unique key) for the numbering to be repeatable.
+    partitions, a table of one row per partition.  ``order`` must be total (end with a unique
+    key) for the numbering to be repeatable.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("__pid", F.spark_partition_id())
-              .checkpoint())
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    local = Window.partitionBy("__pid").orderBy(*order)
-    numbered = (ranged.withColumn("__local", F.row_number().over(local))
-                .join(F.broadcast(offsets), "__pid")
-                .withColumn(name, (F.col("__off") + F.col("__local")).cast("bigint")))
-    return numbered.drop("__pid", "__local", "__off")
-
-
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+    cols = df.columns
+    src = _view(df, "rownum_in")
+    keys = [f"__o{i}" for i in range(len(order))]
+    exprs = ", ".join(f"{e} AS {k}" for e, k in zip(order, keys))
+    ranged = spark.sql(f"""
+        SELECT *, spark_partition_id() AS __pid FROM (
+          SELECT /*+ REPARTITION_BY_RANGE({n}, {', '.join(keys)}) */ * FROM (
+            SELECT *, {exprs} FROM {src}))""").checkpoint()
+    ck = _view(ranged, "rownum_ck")
+    return spark.sql(f"""
+        WITH sizes AS (SELECT __pid, count(*) AS n FROM {ck} GROUP BY __pid),
+        offsets AS (
+          SELECT __pid, coalesce(sum(n) OVER (ORDER BY __pid ROWS BETWEEN UNBOUNDED PRECEDING
+                                                          AND 1 PRECEDING), 0) AS off
+          FROM sizes)
+        SELECT /*+ BROADCAST(o) */ {', '.join(f'c.`{c}`' for c in cols)},
+               CAST(o.off + row_number() OVER (PARTITION BY c.__pid ORDER BY {', '.join('c.' + k for k in keys)})
+                    AS BIGINT) AS `{name}`
+        FROM {ck} c JOIN offsets o ON c.__pid = o.__pid""")
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Attach, per row, the ``columns`` of the previous row of the same key under ``order``.
 
-    Equivalent to ``lag`` over ``Window.partitionBy(keys)``, but a key holding a large share
-    of the rows is spread over many tasks: rows are numbered in one global order (range
+    Equivalent to ``lag`` over a window partitioned by ``keys``, but a key holding a large
+    share of the rows is spread over many tasks: rows are numbered in one global order (range
     partitioned, which splits a hot key) and each row is joined to the row numbered one
     before it.  The join hashes on the unique row number, so it is balanced.  ``order`` must
     make the order within a key total.  The first row of a key gets NULLs.
     """
     keys = list(keys)
-    numbered = global_row_number(df, [*[F.col(k) for k in keys], *order], "__seq")
-    prev = numbered.select((F.col("__seq") + 1).alias("__seq"), *keys,
-                           *[F.col(c).alias(prefix + c) for c in columns])
-    return numbered.join(prev, ["__seq", *keys], "left").drop("__seq")
+    spark = df.sparkSession
+    numbered = global_row_number(df, [*[f"`{k}`" for k in keys], *order], "__seq")
+    v = _view(numbered, "prev_in")
+    cols = [c for c in numbered.columns if c != "__seq"]
+    same = " AND ".join([f"p.__seq = c.__seq - 1"] + [f"p.`{k}` <=> c.`{k}`" for k in keys])
+    prev = ", ".join(f"p.`{c}` AS `{prefix}{c}`" for c in columns)
+    return spark.sql(f"""
+        SELECT {', '.join(f'c.`{c}`' for c in cols)}, {prev}
+        FROM {v} c LEFT JOIN {v} p ON {same}""")
 
 
-def number_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def number_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       name: str = "seq") -> DataFrame:
-    """1-based position of each row within its key under ``order``, like ``row_number`` over
-    ``Window.partitionBy(keys)`` but with a hot key spread over many tasks: rows get one
+    """1-based position of each row within its key under ``order``, like ``row_number`` over a
+    window partitioned by ``keys`` but with a hot key spread over many tasks: rows get one
     global number and subtract the first number of their key (a map-side combined minimum)."""
     keys = list(keys)
-    numbered = global_row_number(df, [*[F.col(k) for k in keys], *order], "__gn")
-    starts = numbered.groupBy(*keys).agg(F.min("__gn").alias("__start"))
-    return (numbered.join(starts, keys)
-            .withColumn(name, (F.col("__gn") - F.col("__start") + 1).cast("bigint"))
-            .drop("__gn", "__start"))
+    spark = df.sparkSession
+    numbered = global_row_number(df, [*[f"`{k}`" for k in keys], *order], "__gn")
+    v = _view(numbered, "within_in")
+    cols = [c for c in numbered.columns if c != "__gn"]
+    on = " AND ".join(f"s.`{k}` <=> c.`{k}`" for k in keys)
+    return spark.sql(f"""
+        WITH starts AS (SELECT {_quoted(keys)}, min(__gn) AS __start FROM {v} GROUP BY {_quoted(keys)})
+        SELECT {', '.join(f'c.`{c}`' for c in cols)}, CAST(c.__gn - s.__start + 1 AS BIGINT) AS `{name}`
+        FROM {v} c JOIN starts s ON {on}""")
 
 
 def stable_sample(df: DataFrame, key: str, size: int = 100) -> DataFrame:

@@ -5,12 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from estatelake.functions.scalars import json_encode
-from estatelake.operators.mutations import cascade_stale, upsert
-from estatelake.operators.ranking import pick_max, with_previous
-from estatelake.sources.tables import SPECS, read_raw
+from estatelake.operators.ranking import with_previous
+from estatelake.plans.search import search_table_sql
+from estatelake.sources.catalog import Catalog, derived
 
 # Amenity flags, each read from the feature map under its own name.
 FLAGS = ["has_garden", "has_balcony", "has_solar_panels", "has_heat_pump",
@@ -24,111 +22,156 @@ FLAT_COLUMNS = [
     "longitude", *FLAGS, "url", "photo_count", "views", "saves", "broker_id", "broker_name",
 ]
 
-
-def flatten(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The 39 flat listing fields of nested detail records (plus ``keep`` columns)."""
-    keep = keep or []
-    a, p, d = F.col("address"), F.col("price"), F.col("property_details")
-    broker = F.get(F.col("brokers"), 0)
-    broker_id = broker["id"]
-    return records.select(
-        *keep,
-        "global_id", "tiny_id",
-        a["title"].alias("title"), a["city"].alias("city"), a["postcode"].alias("postcode"),
-        a["province"].alias("province"), a["neighbourhood"].alias("neighbourhood"),
-        a["municipality"].alias("municipality"),
-        p["amount"].alias("price"), p["formatted"].alias("price_formatted"),
-        d["status"].alias("status"), F.col("offering_type"),
-        d["object_type"].alias("object_type"), d["house_type"].alias("house_type"),
-        d["construction_type"].alias("construction_type"),
-        d["construction_year"].alias("construction_year"),
-        d["energy_label"].alias("energy_label"),
-        F.col("areas.living").alias("living_area"), F.col("areas.plot").alias("plot_area"),
-        F.col("rooms.bedrooms").alias("bedrooms"), F.col("rooms.total").alias("rooms"),
-        "description", "publication_date",
-        F.col("location.latitude").alias("latitude"), F.col("location.longitude").alias("longitude"),
-        *[F.try_element_at(d["features"], F.lit(flag)).alias(flag) for flag in FLAGS],
-        F.col("urls.full").alias("url"),
-        F.coalesce(F.size(F.col("media.photos")), F.lit(0)).cast("int").alias("photo_count"),
-        F.col("insights.views").alias("views"), F.col("insights.saves").alias("saves"),
-        F.when(broker_id.isNull() | (broker_id == ""), F.lit("")).otherwise(broker_id).alias("broker_id"),
-        broker["name"].alias("broker_name"),
-    )
-
-
-def successful_fetches(records: DataFrame, require_request: bool = False) -> DataFrame:
-    """Distinct fetches that returned a listing."""
-    ok = records.dropDuplicates(["fetch_id"]).where(F.col("error").isNull() & F.col("global_id").isNotNull())
-    if require_request:
-        ok = ok.where(F.col("requested_id").isNotNull() & (F.col("requested_id") != ""))
-    return ok
-
-
-def flat_fetches(spark: SparkSession, base: str) -> DataFrame:
-    """One flat row per successful fetch, with ``fetch_id`` and ``fetched_at``."""
-    return flatten(successful_fetches(read_raw(spark, base, "listing_records")),
-                   ["fetch_id", "fetched_at"])
-
-
-def latest_flat(spark: SparkSession, base: str) -> DataFrame:
-    """The flat row of each listing's latest fetch (by fetched_at, then fetch_id)."""
-    flat = flat_fetches(spark, base)
-    return pick_max(flat, ["global_id"], [F.col("fetched_at"), F.col("fetch_id")])
-
-
-def detail_rows(records: DataFrame) -> DataFrame:
-    """Detail-table rows of successful, requested fetches, before the upsert."""
-    flat = flatten(successful_fetches(records, require_request=True), ["fetch_id", "fetched_at"])
-    body = F.struct(*[F.col(c) for c in FLAT_COLUMNS if c not in ("broker_id", "broker_name")])
-    return (flat.withColumn("raw_json", json_encode(body))
-            .withColumn("ingested_at", F.col("fetched_at"))
-            .withColumn("last_fetched_at", F.col("fetched_at"))
-            .withColumn("is_stale", F.lit(False)))
-
-
-def upsert_listing_details(target: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Upsert fetched details on (global_id, status); the last fetch wins; a row without a
-    status is kept on its own."""
-    cols = SPECS["listing_details"].columns
-    rows = detail_rows(records)
-    rank = [F.col("fetched_at"), F.col("fetch_id")]
-    if target is not None:
-        target = target.select(*cols, F.lit(None).cast("timestamp").alias("fetched_at"),
-                               F.lit(None).cast("bigint").alias("fetch_id"))
-    merged = upsert(target, rows, ["global_id", "status"], rank, cols + ["fetched_at", "fetch_id"])
-    return merged.select(*cols)
-
-
-def detail_table(spark: SparkSession, base: str, search: DataFrame) -> DataFrame:
-    """The detail table built from all fetches, with stale flags cascaded from ``search``."""
-    details = upsert_listing_details(None, read_raw(spark, base, "listing_records"))
-    return cascade_stale(details, search)
+# The 39 flat fields of a nested detail record.
+FLATTEN_SELECT = """
+  global_id, tiny_id,
+  address.title AS title, address.city AS city, address.postcode AS postcode,
+  address.province AS province, address.neighbourhood AS neighbourhood,
+  address.municipality AS municipality,
+  price.amount AS price, price.formatted AS price_formatted,
+  property_details.status AS status, offering_type,
+  property_details.object_type AS object_type, property_details.house_type AS house_type,
+  property_details.construction_type AS construction_type,
+  property_details.construction_year AS construction_year,
+  property_details.energy_label AS energy_label,
+  areas.living AS living_area, areas.plot AS plot_area,
+  rooms.bedrooms AS bedrooms, rooms.total AS rooms,
+  description, publication_date,
+  location.latitude AS latitude, location.longitude AS longitude,
+  try_element_at(property_details.features, 'has_garden') AS has_garden,
+  try_element_at(property_details.features, 'has_balcony') AS has_balcony,
+  try_element_at(property_details.features, 'has_solar_panels') AS has_solar_panels,
+  try_element_at(property_details.features, 'has_heat_pump') AS has_heat_pump,
+  try_element_at(property_details.features, 'has_roof_terrace') AS has_roof_terrace,
+  try_element_at(property_details.features, 'is_energy_efficient') AS is_energy_efficient,
+  try_element_at(property_details.features, 'is_monument') AS is_monument,
+  urls.full AS url,
+  CASE WHEN media.photos IS NULL THEN 0 ELSE size(media.photos) END AS photo_count,
+  insights.views AS views, insights.saves AS saves,
+  CASE WHEN get(brokers, 0).id IS NULL OR get(brokers, 0).id = '' THEN ''
+       ELSE get(brokers, 0).id END AS broker_id,
+  get(brokers, 0).name AS broker_name
+"""
+
+# Every stored fetch once, flattened, with its request and outcome.
+FETCHES_SQL = f"""
+SELECT DISTINCT fetch_id, requested_id, fetched_at, error, {FLATTEN_SELECT}
+FROM {{listing_records}}
+"""
+
+# Detail-table columns after the key and before the lifecycle columns.
+DETAIL_FIELDS = [c for c in FLAT_COLUMNS if c not in ("broker_id", "broker_name")]
+
+# Upsert of successful, requested fetches on (global_id, status): the last fetch wins; a fetch
+# without a status is a row of its own.
+DETAIL_UPSERT_SQL = """
+WITH rows AS (
+  SELECT {fields}, to_json(named_struct({json_fields}), map('ignoreNullFields', 'false')) AS raw_json,
+         fetched_at, fetch_id
+  FROM {source}
+  WHERE error IS NULL AND global_id IS NOT NULL AND requested_id IS NOT NULL AND requested_id <> ''
+)
+SELECT w.* FROM (
+  SELECT max_by(named_struct({row_struct}), struct(fetched_at, fetch_id)) AS w
+  FROM rows WHERE status IS NOT NULL GROUP BY global_id, status)
+UNION ALL
+SELECT {fields}, raw_json, fetched_at AS ingested_at, fetched_at AS last_fetched_at
+FROM rows WHERE status IS NULL
+"""
+
+
+def detail_upsert_sql(source: str) -> str:
+    """SQL of the detail table (without stale flags) from a FROM-source of flattened fetches."""
+    return DETAIL_UPSERT_SQL.format(
+        fields=", ".join(DETAIL_FIELDS),
+        json_fields=", ".join(f"'{c}', {c}" for c in DETAIL_FIELDS),
+        row_struct=", ".join([f"'{c}', {c}" for c in DETAIL_FIELDS]
+                             + ["'raw_json', raw_json", "'ingested_at', fetched_at",
+                                "'last_fetched_at', fetched_at"]),
+        source=source)
+
+
+DETAIL_COLUMNS = ", ".join(DETAIL_FIELDS + ["raw_json", "ingested_at", "last_fetched_at"])
+
+
+@derived("detail_fetches")
+def _fetches(cat: Catalog) -> str:
+    return FETCHES_SQL
+
+
+@derived("detail_upsert")
+def _detail_upsert(cat: Catalog) -> str:
+    return detail_upsert_sql(cat.view("detail_fetches"))
+
+
+def detail_table_sql(cat: Catalog, now: dt.datetime | None = None) -> str:
+    """A FROM-source for the detail table with stale flags cascaded from the search table at
+    ``now``: a detail row is stale exactly when its listing is inactive in search."""
+    return f"""(
+      SELECT d.*, coalesce(s.inactive, FALSE) AS is_stale
+      FROM {cat.view('detail_upsert')} d
+      LEFT JOIN (SELECT global_id, TRUE AS inactive FROM {search_table_sql(cat, now)}
+                 WHERE NOT is_active) s
+        ON d.global_id = s.global_id)"""
+
+
+@derived("detail_table")
+def _detail_table(cat: Catalog) -> str:
+    return detail_table_sql(cat)[1:-1]
+
+
+def successful_fetches_sql(cat: Catalog) -> str:
+    return f"(SELECT * FROM {cat.view('detail_fetches')} WHERE error IS NULL AND global_id IS NOT NULL)"
+
+
+def latest_fetch_sql(cat: Catalog) -> str:
+    """Each listing's latest successful flat fetch (by fetched_at, then fetch_id)."""
+    cols = ", ".join(["fetch_id", "fetched_at", *[c for c in FLAT_COLUMNS if c != "global_id"]])
+    pairs = ", ".join(f"'{c}', {c}" for c in ["fetch_id", "fetched_at", *FLAT_COLUMNS[1:]])
+    return f"""(
+      SELECT global_id, w.* FROM (
+        SELECT global_id, max_by(named_struct({pairs}), struct(fetched_at, fetch_id)) AS w
+        FROM {successful_fetches_sql(cat)} GROUP BY global_id))"""
 
 
 # ---------------------------------------------------------------- queries over the raw tables
 
 def flatten_listing(spark: SparkSession, base: str) -> DataFrame:
     """One flat row per successful fetch: the 39 listing fields keyed by ``fetch_id``."""
-    return flat_fetches(spark, base).drop("fetched_at")
+    cat = Catalog(spark, base)
+    return cat.sql(f"SELECT fetch_id, {', '.join(FLAT_COLUMNS)} FROM {successful_fetches_sql(cat)}")
 
 
 def ingest_listing_details(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
     """The detail table: one row per listing and status, flagged stale where the listing has
     expired from search at ``now``."""
-    from estatelake.plans.search import search_table
-    search, _ = search_table(spark, base, now)
-    return detail_table(spark, base, search)
+    cat = Catalog(spark, base)
+    source = cat.view("detail_table") if now is None else detail_table_sql(cat, now)
+    return cat.sql(f"SELECT {DETAIL_COLUMNS}, is_stale FROM {source}")
+
+
+def detail_ingest_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counters of a detail ingest: attempts, errors, keyless fetches and rows written."""
+    return Catalog(spark, base).sql("""
+        SELECT count_if(requested_id IS NOT NULL AND requested_id <> '') AS attempts,
+               count_if(requested_id IS NOT NULL AND requested_id <> ''
+                        AND (error IS NOT NULL OR global_id IS NULL)) AS errors,
+               count_if(requested_id IS NULL OR requested_id = '') AS skipped,
+               (SELECT count(*) FROM {detail_upsert}) AS written
+        FROM {detail_fetches}""")
 
 
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Every change of status between a listing's successive fetches."""
-    records = successful_fetches(read_raw(spark, base, "listing_records"))
-    rows = records.select("global_id", "fetch_id", "fetched_at",
-                          F.col("property_details.status").alias("status")).where(F.col("status").isNotNull())
-    paired = with_previous(rows, ["global_id"], [F.col("fetched_at"), F.col("fetch_id")], ["status"])
-    return (paired.where(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))
-            .select("global_id", F.col("prev_status").alias("from_status"),
-                    F.col("status").alias("to_status"), F.col("fetched_at").alias("changed_at")))
+    cat = Catalog(spark, base)
+    rows = cat.sql(f"SELECT global_id, fetch_id, fetched_at, status FROM {successful_fetches_sql(cat)} "
+                   "WHERE status IS NOT NULL")
+    paired = with_previous(rows, ["global_id"], ["fetched_at", "fetch_id"], ["status"])
+    paired.createOrReplaceTempView(cat.name("status_pairs"))
+    return spark.sql(f"""
+        SELECT global_id, prev_status AS from_status, status AS to_status, fetched_at AS changed_at
+        FROM {cat.name('status_pairs')}
+        WHERE prev_status IS NOT NULL AND prev_status <> status""")
 
 
 # Attributes whose changes between fetches form the change feed.
@@ -138,42 +181,44 @@ TRACKED_FIELDS = ["price", "status", "energy_label", "living_area", "bedrooms",
 
 def listing_field_changes(spark: SparkSession, base: str) -> DataFrame:
     """Change feed: per fetch after a listing's first, each tracked field that changed."""
-    flat = flat_fetches(spark, base).select(
-        "global_id", "fetch_id", "fetched_at", *[F.col(c).cast("string").alias(c) for c in TRACKED_FIELDS])
-    paired = with_previous(flat, ["global_id"], [F.col("fetched_at"), F.col("fetch_id")],
-                           ["fetch_id", *TRACKED_FIELDS])
-    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col("prev_" + c).alias("old_value"),
-                                F.col(c).alias("new_value")) for c in TRACKED_FIELDS])
-    changes = (paired.where(F.col("prev_fetch_id").isNotNull())
-               .select("global_id", "fetch_id", F.col("fetched_at").alias("changed_at"),
-                       F.inline(fields)))
-    return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    cat = Catalog(spark, base)
+    casts = ", ".join(f"CAST({c} AS STRING) AS {c}" for c in TRACKED_FIELDS)
+    flat = cat.sql(f"SELECT global_id, fetch_id, fetched_at, {casts} FROM {successful_fetches_sql(cat)}")
+    paired = with_previous(flat, ["global_id"], ["fetched_at", "fetch_id"], ["fetch_id", *TRACKED_FIELDS])
+    paired.createOrReplaceTempView(cat.name("field_pairs"))
+    fields = ", ".join(f"named_struct('field', '{c}', 'old_value', prev_{c}, 'new_value', {c})"
+                       for c in TRACKED_FIELDS)
+    return spark.sql(f"""
+        SELECT global_id, fetch_id, changed_at, field, old_value, new_value FROM (
+          SELECT global_id, fetch_id, fetched_at AS changed_at, inline(array({fields}))
+          FROM {cat.name('field_pairs')} WHERE prev_fetch_id IS NOT NULL)
+        WHERE NOT (old_value <=> new_value)""")
 
 
 def duplicate_address_listings(spark: SparkSession, base: str) -> DataFrame:
     """Groups of two or more listing ids sharing one normalised postcode and title."""
-    latest = latest_flat(spark, base).where(F.col("postcode").isNotNull() & F.col("title").isNotNull())
-    keyed = latest.select(
-        "global_id",
-        F.upper(F.regexp_replace("postcode", r"\s", "")).alias("postcode_norm"),
-        F.regexp_replace(F.lower(F.regexp_replace("title", r"^\s+|\s+$", "")), r"\s+", " ").alias("title_norm"))
-    groups = keyed.groupBy("postcode_norm", "title_norm").agg(
-        F.count_distinct("global_id").alias("listings"),
-        F.array_sort(F.collect_set("global_id")).alias("ids"))
-    return groups.where(F.col("listings") >= 2)
+    cat = Catalog(spark, base)
+    return cat.sql(f"""
+        SELECT postcode_norm, title_norm, count(DISTINCT global_id) AS listings,
+               array_sort(collect_set(global_id)) AS ids
+        FROM (SELECT global_id, upper(regexp_replace(postcode, '\\\\s', '')) AS postcode_norm,
+                     regexp_replace(lower(regexp_replace(title, '^\\\\s+|\\\\s+$', '')), '\\\\s+', ' ') AS title_norm
+              FROM {latest_fetch_sql(cat)} WHERE postcode IS NOT NULL AND title IS NOT NULL)
+        GROUP BY postcode_norm, title_norm
+        HAVING count(DISTINCT global_id) >= 2""")
 
 
 def ingest_run_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per hour of detail fetching: attempts, skipped, errors, processed and rows written."""
-    records = read_raw(spark, base, "listing_records").dropDuplicates(["fetch_id"])
-    requested = F.col("requested_id").isNotNull() & (F.col("requested_id") != "")
-    failed = F.col("error").isNotNull() | F.col("global_id").isNull()
-    processed = requested & ~failed
-    # A struct with a NULL status is itself not NULL, so it counts as its own value.
-    written_key = F.when(processed, F.struct(F.col("global_id"), F.col("property_details.status")))
-    return (records.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"))
-            .agg(F.count(F.when(requested, 1)).alias("attempts"),
-                 F.count(F.when(~requested, 1)).alias("skipped"),
-                 F.count(F.when(requested & failed, 1)).alias("errors"),
-                 F.count(F.when(processed, 1)).alias("processed"),
-                 F.count_distinct(written_key).alias("written")))
+    return Catalog(spark, base).sql("""
+        WITH f AS (
+          SELECT date_trunc('hour', fetched_at) AS hour,
+                 requested_id IS NOT NULL AND requested_id <> '' AS requested,
+                 error IS NOT NULL OR global_id IS NULL AS failed, global_id, status
+          FROM {detail_fetches})
+        SELECT hour, count_if(requested) AS attempts, count_if(NOT requested) AS skipped,
+               count_if(requested AND failed) AS errors,
+               count_if(requested AND NOT failed) AS processed,
+               count(DISTINCT CASE WHEN requested AND NOT failed
+                                   THEN named_struct('g', global_id, 's', status) END) AS written
+        FROM f GROUP BY hour""")

@@ -1,22 +1,19 @@
 """Search responses: parsing, the keyed search table, paging and search analytics.
 
 Stored responses of the listing site's search are parsed once with a declared schema.
-Responses that are not HTTP 200 or whose body does not parse go to a quarantine frame with
-their ``response_id``; everything else becomes one typed row per hit.
+Responses that are not HTTP 200 or whose body does not parse are set aside with their
+``response_id`` and a reason; everything else becomes one typed row per hit.  The search table
+keeps the last hit of every listing and expires listings unseen for seven days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.functions.scalars import json_encode
 from estatelake.operators.gaps import gap_sessions
-from estatelake.operators.mutations import expire_unseen, expired_rows, upsert
-from estatelake.operators.ranking import pick_max
-from estatelake.sources.tables import SPECS, read_raw
+from estatelake.sources.catalog import Catalog, derived, ts_literal
 
 # Declared schema of a search response body.
 HIT_SOURCE = (
@@ -33,216 +30,249 @@ BODY_SCHEMA = (
     "_corrupt_record string"
 )
 
-HIT_COLUMNS = [
-    "response_id", "pos", "hit_id", "listing_id", "url", "offering_type", "object_type",
-    "construction_type", "title", "street_name", "house_number", "postal_code", "city",
-    "municipality", "neighbourhood", "province", "price", "living_area", "rooms", "bedrooms",
-    "energy_label", "publish_date", "agent_id", "agent_name", "thumbnail_count",
-]
-
-
-def parsed_responses(pages: DataFrame) -> DataFrame:
-    """Distinct responses with the parsed body and a rejection reason (NULL when usable)."""
-    distinct = pages.dropDuplicates(["response_id"])
-    body = F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE",
-                                             "columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = distinct.withColumn("__body", body)
-    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(F.col("__body").isNull() | F.col("__body._corrupt_record").isNotNull(),
-                    F.lit("unparseable")))
-    return parsed.withColumn("reason", reason)
-
-
-def quarantine(responses: DataFrame) -> DataFrame:
-    """Rejected responses: response_id, http_status and the reason."""
-    return responses.where(F.col("reason").isNotNull()).select("response_id", "http_status", "reason")
-
-
-def hits_of(responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One typed row per hit element of every usable response."""
-    extra = extra or []
-    ok = responses.where(F.col("reason").isNull())
-    exploded = ok.select("response_id", *extra,
-                         F.posexplode(F.col("__body.hits.hits")).alias("pos", "h"))
-    s = F.col("h._source")
-    a = s["address"]
-    first_agent = F.get(s["agent"], 0)
-    return exploded.select(
-        "response_id", *extra,
-        F.col("pos").cast("int").alias("pos"),
-        F.col("h._id").alias("hit_id"),
-        s["id"].alias("listing_id"),
-        s["object_detail_page_relative_url"].alias("url"),
-        F.get(s["offering_type"], 0).alias("offering_type"),
-        F.get(s["object_type"], 0).alias("object_type"),
-        F.get(s["construction_type"], 0).alias("construction_type"),
-        a["title"].alias("title"), a["street_name"].alias("street_name"),
-        a["house_number"].alias("house_number"), a["postal_code"].alias("postal_code"),
-        a["city"].alias("city"), a["municipality"].alias("municipality"),
-        a["neighbourhood"].alias("neighbourhood"), a["province"].alias("province"),
-        F.get(s["price"]["selling_price"], 0).alias("price"),
-        F.get(s["floor_area"], 0).alias("living_area"),
-        s["number_of_rooms"].alias("rooms"), s["number_of_bedrooms"].alias("bedrooms"),
-        s["energy_label"].alias("energy_label"), s["publish_date"].alias("publish_date"),
-        first_agent["id"].alias("agent_id"), first_agent["name"].alias("agent_name"),
-        F.coalesce(F.size(s["thumbnail_id"]), F.lit(0)).cast("int").alias("thumbnail_count"),
-        json_encode(F.col("h")).alias("raw_json"),
-    )
-
-
-def parse_search_hits_frames(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(hits, quarantine) for stored search responses."""
-    responses = parsed_responses(pages)
-    return hits_of(responses).select(*HIT_COLUMNS), quarantine(responses)
-
-
-def valid_hits(pages: DataFrame) -> DataFrame:
-    """Hits with a listing id, carrying the response's search, run and fetch time."""
-    responses = parsed_responses(pages)
-    hits = hits_of(responses, ["search_id", "run_at", "page", "fetched_at"])
-    return (hits.where(F.col("listing_id").isNotNull())
-            .withColumn("global_id", F.col("listing_id").cast("string")))
-
-
-def default_now(pages: DataFrame) -> dt.datetime:
-    return pages.agg(F.max("fetched_at")).first()[0]
-
-
-def search_rows(hits: DataFrame) -> DataFrame:
-    """Search-table rows (without lifecycle flags) from valid hits."""
-    return hits.select(
-        "global_id", "title", "city", F.col("postal_code").alias("postcode"), "province",
-        "neighbourhood", "price", "living_area", F.lit(None).cast("int").alias("plot_area"),
-        "bedrooms", "rooms", "energy_label", "object_type", "offering_type",
-        "construction_type", "publish_date",
-        F.coalesce(F.col("agent_id"), F.lit("")).alias("broker_id"),
-        F.col("agent_name").alias("broker_name"), "raw_json",
-        F.col("fetched_at").alias("ingested_at"), F.col("fetched_at").alias("last_seen_at"),
-        F.lit(True).alias("is_active"),
-        "response_id", "pos",
-    )
-
-
-def upsert_search_results(target: DataFrame | None, hits: DataFrame) -> DataFrame:
-    """Upsert hits into the search table on ``global_id``; the last hit in fetch order wins."""
-    rows = search_rows(hits)
-    cols = SPECS["search_results"].columns
-    rank = [F.col("last_seen_at"), F.col("response_id"), F.col("pos")]
-    if target is not None:
-        target = target.select(*cols, F.lit(None).cast("bigint").alias("response_id"),
-                               F.lit(None).cast("int").alias("pos"))
-    merged = upsert(target, rows, ["global_id"], rank, cols + ["response_id", "pos"])
-    return merged.select(*cols)
-
-
-def search_table(spark: SparkSession, base: str, now: dt.datetime | None = None,
-                 days: int = 7) -> tuple[DataFrame, dt.datetime]:
-    """The search table replayed from all stored responses, expired at ``now``."""
-    pages = read_raw(spark, base, "search_pages")
-    now = now or default_now(pages)
-    table = upsert_search_results(None, valid_hits(pages))
-    return expire_unseen(table, now, days), now
+# Distinct stored responses with the parsed body and why a response is rejected (NULL: usable).
+RESPONSES_SQL = f"""
+SELECT response_id, search_id, run_at, page, fetched_at, http_status, b,
+       CASE WHEN http_status <> 200 THEN 'http_status'
+            WHEN b IS NULL OR b._corrupt_record IS NOT NULL THEN 'unparseable' END AS reason
+FROM (
+  SELECT response_id, search_id, run_at, page, fetched_at, http_status,
+         from_json(body, '{BODY_SCHEMA}',
+                   map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '_corrupt_record')) AS b
+  FROM (SELECT DISTINCT * FROM {{search_pages}})
+)
+"""
+
+# One typed row per hit element of a usable response.
+HITS_SQL = """
+SELECT r.response_id, r.search_id, r.run_at, r.page, r.fetched_at,
+       CAST(e.pos AS INT) AS pos,
+       e.h._id AS hit_id,
+       e.h._source.id AS listing_id,
+       e.h._source.object_detail_page_relative_url AS url,
+       get(e.h._source.offering_type, 0) AS offering_type,
+       get(e.h._source.object_type, 0) AS object_type,
+       get(e.h._source.construction_type, 0) AS construction_type,
+       e.h._source.address.title AS title,
+       e.h._source.address.street_name AS street_name,
+       e.h._source.address.house_number AS house_number,
+       e.h._source.address.postal_code AS postal_code,
+       e.h._source.address.city AS city,
+       e.h._source.address.municipality AS municipality,
+       e.h._source.address.neighbourhood AS neighbourhood,
+       e.h._source.address.province AS province,
+       get(e.h._source.price.selling_price, 0) AS price,
+       get(e.h._source.floor_area, 0) AS living_area,
+       e.h._source.number_of_rooms AS rooms,
+       e.h._source.number_of_bedrooms AS bedrooms,
+       e.h._source.energy_label AS energy_label,
+       e.h._source.publish_date AS publish_date,
+       get(e.h._source.agent, 0).id AS agent_id,
+       get(e.h._source.agent, 0).name AS agent_name,
+       CASE WHEN e.h._source.thumbnail_id IS NULL THEN 0
+            ELSE size(e.h._source.thumbnail_id) END AS thumbnail_count,
+       to_json(e.h, map('ignoreNullFields', 'false')) AS raw_json
+FROM {search_responses} r
+LATERAL VIEW posexplode(r.b.hits.hits) e AS pos, h
+WHERE r.reason IS NULL
+"""
+
+HIT_COLUMNS = (
+    "response_id, pos, hit_id, listing_id, url, offering_type, object_type, construction_type, "
+    "title, street_name, house_number, postal_code, city, municipality, neighbourhood, province, "
+    "price, living_area, rooms, bedrooms, energy_label, publish_date, agent_id, agent_name, "
+    "thumbnail_count"
+)
+
+# Default time of the search jobs: the newest stored response.
+SEARCH_NOW = "(SELECT max(fetched_at) FROM {search_pages})"
+
+# The search table before expiry: the last hit of each listing by fetch time, response, position.
+SEARCH_UPSERT_SQL = """
+SELECT w.* FROM (
+  SELECT max_by(named_struct(
+           'global_id', global_id, 'title', title, 'city', city, 'postcode', postal_code,
+           'province', province, 'neighbourhood', neighbourhood, 'price', price,
+           'living_area', living_area, 'plot_area', CAST(NULL AS INT), 'bedrooms', bedrooms,
+           'rooms', rooms, 'energy_label', energy_label, 'object_type', object_type,
+           'offering_type', offering_type, 'construction_type', construction_type,
+           'publish_date', publish_date, 'broker_id', coalesce(agent_id, ''),
+           'broker_name', agent_name, 'raw_json', raw_json, 'ingested_at', fetched_at,
+           'last_seen_at', fetched_at),
+         struct(fetched_at, response_id, pos)) AS w
+  FROM (SELECT *, CAST(listing_id AS STRING) AS global_id FROM {search_hits}
+        WHERE listing_id IS NOT NULL)
+  GROUP BY global_id
+)
+"""
+
+SEARCH_TABLE_SQL = """
+SELECT global_id, title, city, postcode, province, neighbourhood, price, living_area, plot_area,
+       bedrooms, rooms, energy_label, object_type, offering_type, construction_type,
+       publish_date, broker_id, broker_name, raw_json, ingested_at, last_seen_at,
+       NOT (last_seen_at < {now} - INTERVAL 7 DAYS) AS is_active
+FROM {search_upsert}
+"""
+
+
+@derived("search_responses")
+def _responses(cat: Catalog) -> str:
+    return RESPONSES_SQL
+
+
+@derived("search_hits")
+def _hits(cat: Catalog) -> str:
+    return HITS_SQL
+
+
+@derived("search_upsert")
+def _upsert(cat: Catalog) -> str:
+    return SEARCH_UPSERT_SQL
+
+
+@derived("search_table")
+def _search_table(cat: Catalog) -> str:
+    return cat.render(SEARCH_TABLE_SQL, now=cat.render(SEARCH_NOW))
+
+
+def now_sql(cat: Catalog, now: dt.datetime | None, default: str = SEARCH_NOW) -> str:
+    return ts_literal(now) if now is not None else cat.render(default)
+
+
+def search_table_sql(cat: Catalog, now: dt.datetime | None = None, days: int = 7) -> str:
+    """A FROM-clause source for the search table at ``now``: the shared view by default."""
+    if now is None and days == 7:
+        return cat.view("search_table")
+    body = SEARCH_TABLE_SQL.replace("INTERVAL 7 DAYS", f"INTERVAL {int(days)} DAYS")
+    return "(" + cat.render(body, now=now_sql(cat, now)) + ")"
 
 
 # ---------------------------------------------------------------- queries over the raw tables
 
 def parse_search_hits(spark: SparkSession, base: str) -> DataFrame:
     """Typed hit rows of every usable stored search response."""
-    hits, _ = parse_search_hits_frames(read_raw(spark, base, "search_pages"))
-    return hits
+    return Catalog(spark, base).sql(f"SELECT {HIT_COLUMNS} FROM {{search_hits}}")
 
 
 def search_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Stored responses set aside: not HTTP 200 or a body that does not parse."""
-    _, rejected = parse_search_hits_frames(read_raw(spark, base, "search_pages"))
-    return rejected
+    return Catalog(spark, base).sql(
+        "SELECT response_id, http_status, reason FROM {search_responses} WHERE reason IS NOT NULL")
 
 
 def ingest_search_results(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
     """Replay stored responses into the search table by keyed upsert, then expire at ``now``."""
-    table, _ = search_table(spark, base, now)
-    return table
+    cat = Catalog(spark, base)
+    return cat.sql(f"SELECT * FROM {search_table_sql(cat, now)}")
+
+
+def search_ingest_counts(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
+    """Counters of a search ingest: rows written, rows expired and responses set aside."""
+    cat = Catalog(spark, base)
+    return cat.sql(f"""
+        SELECT (SELECT count(*) FROM {search_table_sql(cat, now)}) AS written,
+               (SELECT count_if(NOT is_active) FROM {search_table_sql(cat, now)}) AS expired,
+               (SELECT count_if(reason IS NOT NULL) FROM {{search_responses}}) AS quarantined""")
 
 
 def expire_unseen_listings(spark: SparkSession, base: str, now: dt.datetime | None = None,
                            days: int = 7) -> DataFrame:
     """Search rows expired at ``now`` (last seen strictly more than ``days`` before), with
-    whether they were still active before this expiry."""
-    pages = read_raw(spark, base, "search_pages")
-    now = now or default_now(pages)
-    table = upsert_search_results(None, valid_hits(pages))
-    return expired_rows(table, now, days).select("global_id", "last_seen_at",
-                                                 F.col("is_active").alias("was_active"))
+    whether they were still active before this expiry (they always were, in a replay)."""
+    cat = Catalog(spark, base)
+    return cat.sql(f"""
+        SELECT global_id, last_seen_at, TRUE AS was_active FROM {{search_upsert}}
+        WHERE last_seen_at < {now_sql(cat, now)} - make_dt_interval({int(days)})""")
+
+
+PAGED_SQL = """
+WITH usable AS (
+  SELECT r.*, coalesce(m.max_pages, {default_pages}) AS cap
+  FROM {search_responses} r LEFT JOIN {saved_searches} m ON r.search_id = m.search_id
+  WHERE r.reason IS NULL AND coalesce(size(r.b.hits.hits), 0) > 0
+),
+taken AS (
+  SELECT * FROM (
+    SELECT *, dense_rank() OVER (PARTITION BY search_id, run_at ORDER BY page) - 1 AS ordinal
+    FROM usable WHERE page < cap)
+  WHERE page = ordinal
+)
+SELECT t.search_id, t.run_at, CAST(t.page AS INT) AS page, CAST(e.pos AS INT) AS pos,
+       CAST(e.h._source.id AS STRING) AS global_id
+FROM taken t LATERAL VIEW posexplode(t.b.hits.hits) e AS pos, h
+"""
 
 
 def paged_search_hits(spark: SparkSession, base: str, default_pages: int = 2) -> DataFrame:
     """Hits of the pages a paged reader takes: from page 0 while pages are usable and below
-    the search's page cap; the first absent, empty or failed page stops the run."""
-    pages = read_raw(spark, base, "search_pages")
-    searches = read_raw(spark, base, "saved_searches").select("search_id", "max_pages")
-    responses = parsed_responses(pages)
-    n_hits = F.coalesce(F.size(F.col("__body.hits.hits")), F.lit(0))
-    usable = (responses.where(F.col("reason").isNull() & (n_hits > 0))
-              .join(searches, "search_id", "left")
-              .where(F.col("page") < F.coalesce(F.col("max_pages"), F.lit(default_pages))))
-    run = Window.partitionBy("search_id", "run_at").orderBy("page")
-    # A page is taken when every page number before it is usable: its number equals the
-    # count of distinct usable page numbers before it.
-    taken = (usable.withColumn("__rank", F.dense_rank().over(run) - 1)
-             .where(F.col("page") == F.col("__rank")))
-    hits = hits_of(taken, ["search_id", "run_at", "page"])
-    return hits.select("search_id", "run_at", F.col("page").cast("int").alias("page"), "pos",
-                       F.col("listing_id").cast("string").alias("global_id"))
+    the search's page cap; the first absent, empty or failed page stops the run.  A page is
+    taken when its number equals the count of usable page numbers below it; runs hold at most
+    the page cap of pages, so the window per run is small."""
+    return Catalog(spark, base).sql(PAGED_SQL, default_pages=int(default_pages))
 
 
 def search_hit_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Per listing: hits, distinct runs, distinct searches, first and last time seen."""
-    hits = valid_hits(read_raw(spark, base, "search_pages"))
-    return hits.groupBy("global_id").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct("search_id", "run_at").alias("runs"),
-        F.count_distinct("search_id").alias("searches"),
-        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    return Catalog(spark, base).sql("""
+        SELECT CAST(listing_id AS STRING) AS global_id, count(*) AS hits,
+               count(DISTINCT search_id, run_at) AS runs, count(DISTINCT search_id) AS searches,
+               min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+        FROM {search_hits} WHERE listing_id IS NOT NULL GROUP BY listing_id""")
 
 
 def active_supply_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per day and city: distinct listings seen in search and how many were seen for the
     first time ever that day."""
-    hits = (valid_hits(read_raw(spark, base, "search_pages"))
-            .select("global_id", F.upper(F.trim("city")).alias("city"),
-                    F.to_date("fetched_at").alias("day")))
-    daily = hits.select("day", "city", "global_id").distinct()
-    first = hits.groupBy("global_id").agg(F.min("day").alias("first_day"))
-    joined = daily.join(first, "global_id")
-    return joined.groupBy("day", "city").agg(
-        F.count(F.lit(1)).alias("seen"),
-        F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new"))
+    return Catalog(spark, base).sql("""
+        WITH daily AS (
+          SELECT DISTINCT to_date(fetched_at) AS day, upper(trim(city)) AS city, listing_id
+          FROM {search_hits} WHERE listing_id IS NOT NULL),
+        first AS (
+          SELECT listing_id, min(to_date(fetched_at)) AS first_day
+          FROM {search_hits} WHERE listing_id IS NOT NULL GROUP BY listing_id)
+        SELECT d.day, d.city, count(*) AS seen, count_if(d.day = f.first_day) AS new
+        FROM daily d JOIN first f ON d.listing_id = f.listing_id
+        GROUP BY d.day, d.city""")
 
 
 def listing_visibility_spells(spark: SparkSession, base: str, gap_days: int = 7) -> DataFrame:
     """Spells in which a listing kept appearing in search; unseen for more than ``gap_days``
     starts a new spell."""
-    hits = valid_hits(read_raw(spark, base, "search_pages")).select("global_id", "fetched_at")
-    spells = gap_sessions(hits, ["global_id"], "fetched_at", gap_days * 86400,
-                          {"hits": F.lit(1)}, session_col="spell",
-                          start_col="started_at", end_col="ended_at")
-    return spells.select("global_id", "spell", "started_at", "ended_at", "hits")
+    hits = Catalog(spark, base).sql(
+        "SELECT CAST(listing_id AS STRING) AS global_id, fetched_at, 1 AS one FROM {search_hits} "
+        "WHERE listing_id IS NOT NULL")
+    return gap_sessions(hits, ["global_id"], "fetched_at", gap_days * 86400, {"hits": "one"},
+                        session_col="spell", start_col="started_at", end_col="ended_at")
 
 
 def approx_distinct_listings_per_search(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct listings per saved search and week (HyperLogLog++, ``rsd`` error)."""
-    hits = valid_hits(read_raw(spark, base, "search_pages"))
-    return (hits.groupBy("search_id", F.date_trunc("week", "fetched_at").alias("week"))
-            .agg(F.approx_count_distinct("listing_id", rsd).alias("est_listings")))
+    return Catalog(spark, base).sql(f"""
+        SELECT search_id, date_trunc('week', fetched_at) AS week,
+               approx_count_distinct(listing_id, {float(rsd)}) AS est_listings
+        FROM {{search_hits}} WHERE listing_id IS NOT NULL
+        GROUP BY search_id, date_trunc('week', fetched_at)""")
 
 
 def heavy_hitter_listings(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
     """Listings that make up at least ``share`` of all search hits.
 
     Counts are combined map-side per listing, so a listing with a third of all hits costs one
-    partial row per partition; the result is exact, which satisfies any error bound.
+    partial row per partition; the counts are exact, which meets any error bound.
     """
-    hits = valid_hits(read_raw(spark, base, "search_pages")).select("global_id")
-    counts = hits.groupBy("global_id").agg(F.count(F.lit(1)).alias("est_hits"))
-    total = counts.agg(F.sum("est_hits")).first()[0] or 0
-    return counts.where(F.col("est_hits") >= F.lit(share * total))
+    return Catalog(spark, base).sql(f"""
+        WITH counts AS (
+          SELECT CAST(listing_id AS STRING) AS global_id, count(*) AS est_hits
+          FROM {{search_hits}} WHERE listing_id IS NOT NULL GROUP BY listing_id)
+        SELECT global_id, est_hits FROM counts
+        WHERE est_hits >= {float(share)} * (SELECT sum(est_hits) FROM counts)""")
+
+
+def stream_search_sessions_batch(spark: SparkSession, base: str, gap_hours: int = 2) -> DataFrame:
+    """Sessions of search activity per saved search over all stored responses: responses
+    closer than ``gap_hours`` to the previous one belong to one session."""
+    rows = Catalog(spark, base).sql(
+        "SELECT search_id, fetched_at, 1 AS one, CAST(http_status <> 200 AS INT) AS bad "
+        "FROM (SELECT DISTINCT * FROM {search_pages})")
+    return gap_sessions(rows, ["search_id"], "fetched_at", gap_hours * 3600,
+                        {"responses": "one", "failed": "bad"})
