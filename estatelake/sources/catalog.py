@@ -33,6 +33,14 @@ def derived(name: str):
     return wrap
 
 
+def _load_definitions(table: str) -> bool:
+    """Import the modules that define the derived views; True when ``table`` is one of them."""
+    import importlib
+    for module in ("search", "details", "history", "mart"):
+        importlib.import_module(f"estatelake.plans.{module}")
+    return table in DERIVED
+
+
 class Catalog:
     """Views of one folder of raw tables in one session."""
 
@@ -57,7 +65,7 @@ class Catalog:
             self.spark.sql(
                 f"CREATE OR REPLACE TEMPORARY VIEW {full} ({RAW_SCHEMAS[table]}) "
                 f"USING parquet OPTIONS (path '{raw_path(self.base, table)}')")
-        elif table in DERIVED:
+        elif table in DERIVED or _load_definitions(table):
             body = self.render(DERIVED[table](self))
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {full} AS {body}")
         else:
