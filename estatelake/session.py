@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive query execution for partition sizing,
-# skew splitting and broadcast decisions at runtime.
+# skew splitting and broadcast decisions at runtime.  Constraint propagation is off because the
+# wide flattening projections (dozens of aliased nested fields) make Catalyst's constraint
+# inference grow combinatorially; the filters the jobs need are written explicitly.
 SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +18,7 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

@@ -128,7 +128,17 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+        """Top-level column names, read from the DDL text so no session is needed."""
+        names, depth, start = [], 0, 0
+        for i, ch in enumerate(self.ddl + ","):
+            if ch in "<(":
+                depth += 1
+            elif ch in ">)":
+                depth -= 1
+            elif ch == "," and depth == 0:
+                names.append(self.ddl[start:i].split()[0])
+                start = i + 1
+        return names
 
 
 SPECS: dict[str, TableSpec] = {
