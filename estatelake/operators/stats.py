@@ -79,3 +79,38 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
         SELECT {group + ', ' if keys else ''}(sum(CASE WHEN lower THEN v END) + sum(CASE WHEN upper THEN v END)) / 2
                AS `{name}`
         FROM picks WHERE lower OR upper {('GROUP BY ' + group) if keys else ''}""")
+
+
+def running_max_before(df: DataFrame, order: Sequence[str], value: str, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Greatest ``value`` over all rows strictly before each row in ascending ``order``
+    (column names making the order total); NULL for the first row.
+
+    Same plan as ``ordered_cumsum``: rows are range-partitioned on the order and checkpointed;
+    each partition takes its local running maximum and combines it with the maximum of all
+    earlier partitions, a table with one row per partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    src = _view(df, "runmax_in")
+    keys = ", ".join(f"`{c}`" for c in order)
+    ranged = spark.sql(f"""
+        SELECT *, spark_partition_id() AS __pid FROM (
+          SELECT /*+ REPARTITION_BY_RANGE({n}, {keys}) */ * FROM {src})""").checkpoint()
+    ck = _view(ranged, "runmax_ck")
+    local_order = ", ".join(f"c.`{c}`" for c in order)
+    return spark.sql(f"""
+        WITH tops AS (SELECT __pid, max(`{value}`) AS t FROM {ck} GROUP BY __pid),
+        carried AS (
+          SELECT __pid, max(t) OVER (ORDER BY __pid ROWS BETWEEN UNBOUNDED PRECEDING
+                                                       AND 1 PRECEDING) AS before
+          FROM tops)
+        SELECT /*+ BROADCAST(o) */ {', '.join(f'c.`{c}`' for c in cols)},
+               CASE WHEN o.before IS NULL THEN c.local
+                    WHEN c.local IS NULL THEN o.before
+                    ELSE greatest(o.before, c.local) END AS `{name}`
+        FROM (SELECT c.*, max(c.`{value}`) OVER (PARTITION BY c.__pid ORDER BY {local_order}
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS local
+              FROM {ck} c) c
+        JOIN carried o ON c.__pid = o.__pid""")

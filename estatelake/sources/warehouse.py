@@ -47,6 +47,16 @@ class Warehouse:
                 found.append((int(match.group(1)), batch, child.toString()))
         return sorted(found)
 
+    def _last_version(self, name: str) -> int:
+        """Greatest version number of any snapshot folder, committed or not, so a write that
+        died half way is never reused as a target."""
+        fs, hpath, _ = _fs(self.spark, self.table_dir(name))
+        if not fs.exists(hpath):
+            return 0
+        versions = [int(m.group(1)) for m in (_SNAPSHOT.match(st.getPath().getName())
+                                               for st in fs.listStatus(hpath)) if m]
+        return max(versions, default=0)
+
     def exists(self, name: str) -> bool:
         return bool(self.snapshots(name))
 
@@ -69,8 +79,7 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, batch_id: int | None = None) -> str:
         """Write ``df`` as the next snapshot of ``name`` and return its path."""
-        snaps = self.snapshots(name)
-        version = snaps[-1][0] + 1 if snaps else 1
+        version = self._last_version(name) + 1
         suffix = f"-b{batch_id}" if batch_id is not None else ""
         path = f"{self.table_dir(name)}/v{version:06d}{suffix}"
         df.write.mode("errorifexists").parquet(path)
