@@ -150,3 +150,38 @@ def duplicate_price_event_keys(spark: SparkSession, base: str) -> DataFrame:
                count(DISTINCT price) AS distinct_prices
         FROM {price_events} GROUP BY fetch_id, global_id, date, source, status
         HAVING count(*) > 1""")
+
+
+# Reference statements of the results above in DuckDB SQL over the raw tables (views named as
+# the tables); the tests compare each query with its statement.
+PRICE_HISTORY_DUCKDB = """
+SELECT global_id, price, human_price, date, timestamp, source, status, fetched_at AS ingested_at
+FROM (SELECT DISTINCT * FROM price_events
+      WHERE global_id IS NOT NULL AND date IS NOT NULL AND source IS NOT NULL AND status IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY global_id, date, source, status
+                           ORDER BY fetched_at DESC, fetch_id DESC, price DESC NULLS LAST) = 1
+UNION ALL
+SELECT global_id, price, human_price, date, timestamp, source, status, fetched_at
+FROM price_events WHERE global_id IS NULL OR date IS NULL OR source IS NULL OR status IS NULL
+"""
+
+LATEST_ASKING_DUCKDB = f"""
+WITH history AS ({PRICE_HISTORY_DUCKDB})
+SELECT global_id, price AS latest_asking_price, date AS latest_asking_date
+FROM history WHERE source = 'Portal' AND status = 'asking_price' AND global_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY global_id
+                           ORDER BY date DESC NULLS FIRST, price DESC NULLS LAST, ingested_at DESC) = 1
+"""
+
+LATEST_SOLD_DUCKDB = f"""
+WITH history AS ({PRICE_HISTORY_DUCKDB})
+SELECT global_id, price AS sold_price, date AS sold_date, price IS NOT NULL AS is_sold
+FROM history WHERE status = 'sold' AND global_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY global_id
+                           ORDER BY date DESC NULLS FIRST, price DESC NULLS LAST, ingested_at DESC) = 1
+"""
+
+DUPLICATE_EVENT_KEYS_DUCKDB = """
+SELECT fetch_id, global_id, date, source, status, count(*) AS copies, count(DISTINCT price) AS distinct_prices
+FROM price_events GROUP BY fetch_id, global_id, date, source, status HAVING count(*) > 1
+"""

@@ -1 +1,23 @@
-ORACLES = {}
+"""DuckDB statements of the queries whose results can be written in plain SQL.
+
+Each statement reads the raw tables as views named after them and returns the same columns as
+the Spark query of the same name; the tests run both and compare the rows.
+"""
+
+from estatelake.plans import history, model, quality, ratings
+
+ORACLES = {
+    "ratings_rollup": ratings.RATINGS_ROLLUP_DUCKDB,
+    "head_to_head_records": ratings.HEAD_TO_HEAD_DUCKDB,
+    "most_compared_listings": ratings.MOST_COMPARED_DUCKDB,
+    "comparison_chain_breaks": ratings.CHAIN_BREAKS_DUCKDB,
+    "ingest_price_history": history.PRICE_HISTORY_DUCKDB,
+    "latest_asking_price": history.LATEST_ASKING_DUCKDB,
+    "latest_sold_price": history.LATEST_SOLD_DUCKDB,
+    "duplicate_price_event_keys": history.DUPLICATE_EVENT_KEYS_DUCKDB,
+    "orphan_price_events": quality.ORPHAN_EVENTS_DUCKDB,
+    "check_failure_trend": quality.FAILURE_TREND_DUCKDB,
+    "flaky_checks": quality.FLAKY_CHECKS_DUCKDB,
+    "retain_runs": model.RETAINED_RUNS_DUCKDB,
+    "run_metrics_weekly": model.RUN_METRICS_WEEKLY_DUCKDB,
+}

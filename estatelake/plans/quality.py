@@ -281,3 +281,32 @@ def flaky_checks(spark: SparkSession, base: str) -> DataFrame:
                count_if(prev_ok IS NOT NULL AND ok <> prev_ok) / (count(*) - 1) AS flip_rate
         FROM ordered GROUP BY check_id
         HAVING count_if(prev_ok IS NOT NULL AND ok <> prev_ok) >= 2""")
+
+
+# Reference statements of the results above in DuckDB SQL over the raw tables (views named as
+# the tables); the tests compare each query with its statement.
+ORPHAN_EVENTS_DUCKDB = """
+SELECT e.global_id, count(*) AS events, min(e.fetched_at) AS first_fetched_at
+FROM price_events e
+WHERE NOT EXISTS (SELECT 1 FROM listing_records r WHERE r.error IS NULL AND r.global_id = e.global_id)
+GROUP BY e.global_id
+"""
+
+FAILURE_TREND_DUCKDB = """
+SELECT CAST(created_at AS DATE) AS day, table_name, count(*) AS results,
+       count(*) FILTER (WHERE status = 'pass') AS passed, count(*) FILTER (WHERE status = 'warn') AS warned,
+       count(*) FILTER (WHERE status = 'fail') AS failed, count(*) FILTER (WHERE status = 'error') AS errored,
+       CAST(sum(failures) AS BIGINT) AS failing_rows
+FROM check_results WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+FLAKY_CHECKS_DUCKDB = """
+WITH outcomes AS (
+  SELECT check_id, status = 'pass' AS ok,
+         lag(status = 'pass') OVER (PARTITION BY check_id ORDER BY created_at, result_id) AS prev_ok
+  FROM check_results WHERE created_at IS NOT NULL),
+counted AS (
+  SELECT check_id, count(*) AS results, count(*) FILTER (WHERE ok <> prev_ok) AS flips
+  FROM outcomes GROUP BY check_id)
+SELECT check_id, results, flips, flips / (results - 1) AS flip_rate FROM counted WHERE flips >= 2
+"""

@@ -36,6 +36,10 @@ SELECT id, listing_b_id, 'b', winner_id = listing_b_id, winner_id = listing_a_id
 FROM {comparisons} WHERE listing_b_id <> listing_a_id
 """
 
+# Both sides of every comparison, a self comparison included twice: the rating chain checks
+# each logged 'before' value, whichever side it sits on.
+ALL_SIDES_SQL = PARTICIPATION_SQL.replace("WHERE listing_b_id <> listing_a_id", "")
+
 
 def rollup_sql(cat: Catalog, comparisons: str | None = None) -> str:
     parts = PARTICIPATION_SQL.replace("{comparisons}", comparisons or cat.view("comparisons"))
@@ -98,7 +102,7 @@ def comparison_chain_breaks(spark: SparkSession, base: str, tolerance: float = 1
     """Comparisons whose logged 'before' rating does not continue the listing's previous
     'after' rating, plus self comparisons and comparisons won by neither listing."""
     cat = Catalog(spark, base)
-    parts = cat.sql(PARTICIPATION_SQL)
+    parts = cat.sql(ALL_SIDES_SQL)
     parts.createOrReplaceTempView(cat.name("chain_parts"))
     # One chain step per listing and comparison: its 'after' rating (side a for a self comparison).
     steps = spark.sql(f"""
@@ -182,3 +186,62 @@ def _with_difference(indexed: DataFrame, n: int) -> DataFrame:
         return SparseVector(n, [a, b], [1.0, -1.0]) if a < b else SparseVector(n, [b, a], [-1.0, 1.0])
 
     return indexed.select("label", udf(diff, VectorUDT())("ia", "ib").alias("features"))
+
+
+# Reference statements of the results above in DuckDB SQL over the raw tables (views named as
+# the tables); the tests compare each query with its statement.
+SIDES_DUCKDB = """
+  SELECT id, 'a' AS side, listing_a_id AS gid, elo_a_before AS before, elo_a_after AS after,
+         winner_id = listing_a_id AS won, winner_id = listing_b_id AND listing_a_id <> listing_b_id AS lost,
+         listing_a_id = listing_b_id AS self
+  FROM comparisons
+  UNION ALL
+  SELECT id, 'b', listing_b_id, elo_b_before, elo_b_after, winner_id = listing_b_id,
+         winner_id = listing_a_id, listing_a_id = listing_b_id
+  FROM comparisons"""
+
+RATINGS_ROLLUP_DUCKDB = f"""
+WITH sides AS ({SIDES_DUCKDB}),
+per_listing AS (
+  SELECT gid, count(*) AS n, count(*) FILTER (WHERE won) AS w, count(*) FILTER (WHERE lost) AS l,
+         arg_max(after, id) AS last_after
+  FROM sides WHERE NOT (self AND side = 'b') GROUP BY gid)
+SELECT r.global_id, coalesce(p.last_after, 1500.0) AS elo_rating,
+       CAST(coalesce(p.n, 0) AS INTEGER) AS comparison_count,
+       CAST(coalesce(p.w, 0) AS INTEGER) AS wins, CAST(coalesce(p.l, 0) AS INTEGER) AS losses
+FROM ratings r LEFT JOIN per_listing p ON p.gid = r.global_id
+"""
+
+HEAD_TO_HEAD_DUCKDB = """
+SELECT least(listing_a_id, listing_b_id) AS low_id, greatest(listing_a_id, listing_b_id) AS high_id,
+       count(*) AS comparisons,
+       count(*) FILTER (WHERE winner_id = least(listing_a_id, listing_b_id)) AS low_wins,
+       count(*) FILTER (WHERE winner_id = greatest(listing_a_id, listing_b_id)) AS high_wins,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM comparisons WHERE listing_a_id <> listing_b_id
+GROUP BY 1, 2
+"""
+
+MOST_COMPARED_DUCKDB = f"""
+WITH sides AS ({SIDES_DUCKDB}),
+per_listing AS (
+  SELECT gid, count(*) AS n, count(*) FILTER (WHERE won) AS w
+  FROM sides WHERE NOT (self AND side = 'b') GROUP BY gid)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, gid) AS INTEGER) AS rank, gid AS global_id,
+       n AS comparisons, w AS wins, w / n AS win_rate
+FROM per_listing ORDER BY n DESC, gid LIMIT 20
+"""
+
+CHAIN_BREAKS_DUCKDB = f"""
+WITH sides AS ({SIDES_DUCKDB}),
+steps AS (SELECT gid, id, arg_min(after, side) AS after FROM sides GROUP BY gid, id),
+prev AS (SELECT gid, id, lag(after) OVER (PARTITION BY gid ORDER BY id) AS prev_after FROM steps)
+SELECT s.id, s.side, s.gid AS global_id, 'break' AS kind, p.prev_after AS expected, s.before AS logged
+FROM sides s JOIN prev p ON s.gid = p.gid AND s.id = p.id
+WHERE p.prev_after IS NOT NULL AND abs(s.before - p.prev_after) > 1e-6
+UNION ALL
+SELECT id, 'a', listing_a_id, 'self', NULL, NULL FROM comparisons WHERE listing_a_id = listing_b_id
+UNION ALL
+SELECT id, 'a', listing_a_id, 'bad_winner', NULL, NULL FROM comparisons
+WHERE winner_id IS NULL OR (winner_id <> listing_a_id AND winner_id <> listing_b_id)
+"""

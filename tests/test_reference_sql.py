@@ -1,0 +1,36 @@
+"""Each query with a plain-SQL statement of its result is compared with that statement in DuckDB,
+over the regular test tables and over the copy with nulls, repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from estatelake.plans import history, model, oracles, quality, ratings
+from tests.compare import assert_same_rows
+
+QUERIES = {
+    "ratings_rollup": ratings.ratings_rollup,
+    "head_to_head_records": ratings.head_to_head_records,
+    "most_compared_listings": ratings.most_compared_listings,
+    "comparison_chain_breaks": ratings.comparison_chain_breaks,
+    "ingest_price_history": history.ingest_price_history,
+    "latest_asking_price": history.latest_asking_price,
+    "latest_sold_price": history.latest_sold_price,
+    "duplicate_price_event_keys": history.duplicate_price_event_keys,
+    "orphan_price_events": quality.orphan_price_events,
+    "check_failure_trend": quality.check_failure_trend,
+    "flaky_checks": quality.flaky_checks,
+    "retain_runs": model.retain_runs,
+    "run_metrics_weekly": model.run_metrics_weekly,
+}
+
+
+def test_every_statement_has_a_query():
+    assert set(oracles.ORACLES) == set(QUERIES)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, name, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(QUERIES[name](spark, base), base, oracles.ORACLES[name])
