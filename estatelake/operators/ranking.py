@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelake.session import shared_dir
+
 
 def pick_max(df: DataFrame, keys: Sequence[str], rank: Sequence[Column],
              payload: Sequence[str] | None = None) -> DataFrame:
@@ -86,6 +88,7 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_numb
     key) for the numbering to be repeatable.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     src = _view(df, "rownum_in")

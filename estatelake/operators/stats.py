@@ -14,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from estatelake.session import shared_dir
+
 
 def _view(df: DataFrame, label: str) -> str:
     name = f"{label}_{uuid.uuid4().hex[:12]}"
@@ -31,6 +33,7 @@ def ordered_cumsum(df: DataFrame, order: Sequence[str], weight: str, name: str,
     with one row per partition.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     src = _view(df, "cumsum_in")
@@ -91,6 +94,7 @@ def running_max_before(df: DataFrame, order: Sequence[str], value: str, name: st
     earlier partitions, a table with one row per partition.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     src = _view(df, "runmax_in")

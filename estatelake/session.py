@@ -42,8 +42,9 @@ def build_session(master: str | None = None, app_name: str = "estatelake",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only when neither
-    is set, as in a local test session, a private folder is created and registered.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only a local
+    session (master ``local...``) with neither set gets a private folder of its own; on a
+    cluster a machine-local folder would not survive a lost executor, so the setting is required.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -54,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="estatelake-")
         spark.sparkContext.setCheckpointDir(configured)
     elif spark.sparkContext.getCheckpointDir() is None:
