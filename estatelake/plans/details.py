@@ -161,6 +161,22 @@ def detail_ingest_counts(spark: SparkSession, base: str) -> DataFrame:
         FROM {detail_fetches}""")
 
 
+# The same changes in DuckDB SQL over the raw table, for tests.
+STATUS_TRANSITIONS_DUCKDB = """
+WITH f AS (
+  SELECT fetch_id, global_id, fetched_at, property_details.status AS status
+  FROM listing_records
+  WHERE error IS NULL AND global_id IS NOT NULL AND property_details.status IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1),
+p AS (
+  SELECT *, lag(status) OVER (PARTITION BY global_id
+                              ORDER BY fetched_at NULLS FIRST, fetch_id NULLS FIRST) AS prev
+  FROM f)
+SELECT global_id, prev AS from_status, status AS to_status, fetched_at AS changed_at
+FROM p WHERE prev IS NOT NULL AND prev <> status
+"""
+
+
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Every change of status between a listing's successive fetches."""
     cat = Catalog(spark, base)
@@ -208,6 +224,26 @@ def duplicate_address_listings(spark: SparkSession, base: str) -> DataFrame:
         HAVING count(DISTINCT global_id) >= 2""")
 
 
+# The same counters in DuckDB SQL over the raw table, for tests: one row per fetch_id first.
+RUN_SUMMARY_DUCKDB = """
+WITH f AS (
+  SELECT fetch_id, requested_id, fetched_at, error, global_id, property_details.status AS status
+  FROM listing_records QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1),
+g AS (
+  SELECT *, coalesce(requested_id <> '', false) AS requested,
+         error IS NOT NULL OR global_id IS NULL AS failed
+  FROM f)
+SELECT date_trunc('hour', fetched_at) AS hour,
+       count(*) FILTER (WHERE requested) AS attempts,
+       count(*) FILTER (WHERE NOT requested) AS skipped,
+       count(*) FILTER (WHERE requested AND failed) AS errors,
+       count(*) FILTER (WHERE requested AND NOT failed) AS processed,
+       count(DISTINCT CASE WHEN requested AND NOT failed
+                           THEN global_id || chr(0) || coalesce(status, chr(1)) END) AS written
+FROM g GROUP BY date_trunc('hour', fetched_at)
+"""
+
+
 def ingest_run_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per hour of detail fetching: attempts, skipped, errors, processed and rows written."""
     return Catalog(spark, base).sql("""

@@ -4,7 +4,7 @@ Each statement reads the raw tables as views named after them and returns the sa
 the Spark query of the same name; the tests run both and compare the rows.
 """
 
-from estatelake.plans import history, model, quality, ratings
+from estatelake.plans import details, history, model, quality, ratings
 
 ORACLES = {
     "ratings_rollup": ratings.RATINGS_ROLLUP_DUCKDB,
@@ -20,4 +20,9 @@ ORACLES = {
     "flaky_checks": quality.FLAKY_CHECKS_DUCKDB,
     "retain_runs": model.RETAINED_RUNS_DUCKDB,
     "run_metrics_weekly": model.RUN_METRICS_WEEKLY_DUCKDB,
+    "ingest_run_summary": details.RUN_SUMMARY_DUCKDB,
+    "prune_quality_logs": quality.PRUNE_LOGS_DUCKDB,
+    "best_run": model.BEST_RUN_DUCKDB,
+    "status_transitions": details.STATUS_TRANSITIONS_DUCKDB,
+    "unaccepted_domain_values": quality.DOMAIN_VALUES_DUCKDB,
 }

@@ -140,6 +140,26 @@ def orphan_price_events(spark: SparkSession, base: str) -> DataFrame:
         GROUP BY e.global_id""")
 
 
+# The same counts in DuckDB SQL over the raw tables, for tests.
+DOMAIN_VALUES_DUCKDB = """
+WITH v AS (
+  SELECT 'price_events.source' AS column_name, source AS value FROM price_events
+  WHERE source NOT IN ('Portal', 'WOZ')
+  UNION ALL
+  SELECT 'price_events.status', status FROM price_events
+  WHERE status NOT IN ('asking_price', 'sold', 'woz', 'withdrawn')
+  UNION ALL
+  SELECT 'listing_records.property_details.status', property_details.status FROM listing_records
+  WHERE property_details.status NOT IN ('available', 'sold', 'withdrawn', 'under_negotiation')
+  UNION ALL
+  SELECT 'listing_records.property_details.energy_label', property_details.energy_label
+  FROM listing_records
+  WHERE property_details.energy_label NOT IN ('A5', 'A4', 'A3', 'A2', 'A1', 'A', 'B', 'C', 'D',
+                                              'E', 'F', 'G'))
+SELECT column_name, value, count(*) AS rows FROM v GROUP BY column_name, value
+"""
+
+
 def unaccepted_domain_values(spark: SparkSession, base: str) -> DataFrame:
     """Values outside each declared domain of the raw sources, with occurrence counts."""
     return Catalog(spark, base).sql(f"""
@@ -210,6 +230,21 @@ SELECT w.* FROM (
 """
 
 
+# The kept rows in DuckDB SQL over the raw tables, for tests (now = newest result, 7 days).
+PRUNE_LOGS_DUCKDB = """
+SELECT 'check_results' AS table_name, CAST(result_id AS VARCHAR) AS row_key, created_at AS kept_time
+FROM check_results
+WHERE created_at IS NULL OR created_at >= (SELECT max(created_at) FROM check_results) - INTERVAL 7 DAY
+UNION ALL
+SELECT 'check_artifacts', unique_id, generated_at FROM (
+  SELECT unique_id, generated_at,
+         row_number() OVER (PARTITION BY unique_id
+                            ORDER BY generated_at DESC NULLS FIRST, invocation_id DESC NULLS LAST) AS r
+  FROM check_artifacts)
+WHERE r = 1
+"""
+
+
 def prune_quality_logs(spark: SparkSession, base: str, now: dt.datetime | None = None,
                        days: int = 7) -> DataFrame:
     """Rows kept by log maintenance: results of the last ``days`` (or without a time) and the

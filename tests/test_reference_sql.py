@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from estatelake.plans import history, model, oracles, quality, ratings
+from estatelake.plans import details, history, model, oracles, quality, ratings
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -22,6 +22,11 @@ QUERIES = {
     "flaky_checks": quality.flaky_checks,
     "retain_runs": model.retain_runs,
     "run_metrics_weekly": model.run_metrics_weekly,
+    "ingest_run_summary": details.ingest_run_summary,
+    "prune_quality_logs": quality.prune_quality_logs,
+    "best_run": model.best_run,
+    "status_transitions": details.status_transitions,
+    "unaccepted_domain_values": quality.unaccepted_domain_values,
 }
 
 
