@@ -4,7 +4,7 @@ Each statement reads the raw tables as views named after them and returns the sa
 the Spark query of the same name; the tests run both and compare the rows.
 """
 
-from estatelake.plans import details, history, model, quality, ratings
+from estatelake.plans import details, history, model, quality, ratings, search
 
 ORACLES = {
     "ratings_rollup": ratings.RATINGS_ROLLUP_DUCKDB,
@@ -25,4 +25,10 @@ ORACLES = {
     "best_run": model.BEST_RUN_DUCKDB,
     "status_transitions": details.STATUS_TRANSITIONS_DUCKDB,
     "unaccepted_domain_values": quality.DOMAIN_VALUES_DUCKDB,
+    "parse_search_hits": search.PARSE_HITS_DUCKDB,
+    "search_hit_frequency": search.HIT_FREQUENCY_DUCKDB,
+    "active_supply_daily": search.ACTIVE_SUPPLY_DUCKDB,
+    "listing_visibility_spells": search.VISIBILITY_SPELLS_DUCKDB,
+    "expire_unseen_listings": search.EXPIRED_DUCKDB,
+    "heavy_hitter_listings": search.HEAVY_HITTERS_DUCKDB,
 }

@@ -84,6 +84,107 @@ HIT_COLUMNS = (
     "thumbnail_count"
 )
 
+# Tests state the hit-based queries in DuckDB SQL over the raw tables.  This prefix parses the
+# stored responses with DuckDB's JSON reader into the same typed hit rows ("hits").
+HITS_DUCKDB = """
+WITH responses AS (
+  SELECT response_id, search_id, run_at, fetched_at,
+         json_transform(body, '{"hits": {"hits": [{"_id": "VARCHAR", "_source": {
+           "id": "BIGINT", "object_detail_page_relative_url": "VARCHAR",
+           "offering_type": ["VARCHAR"], "object_type": ["VARCHAR"],
+           "construction_type": ["VARCHAR"],
+           "address": {"title": "VARCHAR", "street_name": "VARCHAR", "house_number": "VARCHAR",
+                       "postal_code": "VARCHAR", "city": "VARCHAR", "municipality": "VARCHAR",
+                       "neighbourhood": "VARCHAR", "province": "VARCHAR"},
+           "price": {"selling_price": ["BIGINT"]}, "floor_area": ["INTEGER"],
+           "number_of_rooms": "INTEGER", "number_of_bedrooms": "INTEGER",
+           "energy_label": "VARCHAR", "publish_date": "VARCHAR",
+           "agent": [{"id": "VARCHAR", "name": "VARCHAR"}], "thumbnail_id": ["VARCHAR"]}}]}}') AS b
+  FROM (SELECT DISTINCT * FROM search_pages)
+  WHERE http_status = 200 AND json_valid(body)),
+elements AS (
+  SELECT response_id, search_id, run_at, fetched_at, unnest(b.hits.hits) AS h,
+         unnest(range(len(b.hits.hits))) AS pos
+  FROM responses),
+hits AS (
+  SELECT response_id, search_id, run_at, fetched_at, CAST(pos AS INTEGER) AS pos,
+         h._id AS hit_id, h._source.id AS listing_id,
+         h._source.object_detail_page_relative_url AS url,
+         h._source.offering_type[1] AS offering_type, h._source.object_type[1] AS object_type,
+         h._source.construction_type[1] AS construction_type,
+         h._source.address.title AS title, h._source.address.street_name AS street_name,
+         h._source.address.house_number AS house_number,
+         h._source.address.postal_code AS postal_code, h._source.address.city AS city,
+         h._source.address.municipality AS municipality,
+         h._source.address.neighbourhood AS neighbourhood,
+         h._source.address.province AS province,
+         h._source.price.selling_price[1] AS price, h._source.floor_area[1] AS living_area,
+         h._source.number_of_rooms AS rooms, h._source.number_of_bedrooms AS bedrooms,
+         h._source.energy_label AS energy_label, h._source.publish_date AS publish_date,
+         h._source.agent[1].id AS agent_id, h._source.agent[1].name AS agent_name,
+         CAST(coalesce(len(h._source.thumbnail_id), 0) AS INTEGER) AS thumbnail_count
+  FROM elements)
+"""
+
+PARSE_HITS_DUCKDB = HITS_DUCKDB + """
+SELECT response_id, pos, hit_id, listing_id, url, offering_type, object_type, construction_type,
+       title, street_name, house_number, postal_code, city, municipality, neighbourhood, province,
+       price, living_area, rooms, bedrooms, energy_label, publish_date, agent_id, agent_name,
+       thumbnail_count
+FROM hits
+"""
+
+HIT_FREQUENCY_DUCKDB = HITS_DUCKDB + """
+SELECT CAST(listing_id AS VARCHAR) AS global_id, count(*) AS hits,
+       count(DISTINCT CASE WHEN search_id IS NOT NULL AND run_at IS NOT NULL
+                           THEN search_id || chr(0) || CAST(run_at AS VARCHAR) END) AS runs,
+       count(DISTINCT search_id) AS searches, min(fetched_at) AS first_seen,
+       max(fetched_at) AS last_seen
+FROM hits WHERE listing_id IS NOT NULL GROUP BY listing_id
+"""
+
+ACTIVE_SUPPLY_DUCKDB = HITS_DUCKDB + """,
+firsts AS (
+  SELECT listing_id, min(CAST(fetched_at AS DATE)) AS first_day
+  FROM hits WHERE listing_id IS NOT NULL GROUP BY listing_id)
+SELECT CAST(h.fetched_at AS DATE) AS day, upper(trim(h.city)) AS city,
+       count(DISTINCT h.listing_id) AS seen,
+       count(DISTINCT CASE WHEN CAST(h.fetched_at AS DATE) = f.first_day THEN h.listing_id END) AS new
+FROM hits h JOIN firsts f ON h.listing_id = f.listing_id
+GROUP BY CAST(h.fetched_at AS DATE), upper(trim(h.city))
+"""
+
+VISIBILITY_SPELLS_DUCKDB = HITS_DUCKDB + """,
+times AS (
+  SELECT CAST(listing_id AS VARCHAR) AS global_id, fetched_at, count(*) AS n
+  FROM hits WHERE listing_id IS NOT NULL AND fetched_at IS NOT NULL
+  GROUP BY listing_id, fetched_at),
+gaps AS (
+  SELECT *, epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (
+              PARTITION BY global_id ORDER BY fetched_at)) AS since_previous
+  FROM times),
+numbered AS (
+  SELECT *, sum(CASE WHEN since_previous IS NULL OR since_previous > 604800000000
+                     THEN 1 ELSE 0 END)
+              OVER (PARTITION BY global_id ORDER BY fetched_at ROWS UNBOUNDED PRECEDING) AS spell
+  FROM gaps)
+SELECT global_id, CAST(spell AS INTEGER) AS spell, min(fetched_at) AS started_at,
+       max(fetched_at) AS ended_at, sum(n) AS hits
+FROM numbered GROUP BY global_id, spell
+"""
+
+EXPIRED_DUCKDB = HITS_DUCKDB + """
+SELECT CAST(listing_id AS VARCHAR) AS global_id, max(fetched_at) AS last_seen_at, TRUE AS was_active
+FROM hits WHERE listing_id IS NOT NULL GROUP BY listing_id
+HAVING max(fetched_at) < (SELECT max(fetched_at) FROM search_pages) - INTERVAL 7 DAY
+"""
+
+HEAVY_HITTERS_DUCKDB = HITS_DUCKDB + """
+SELECT CAST(listing_id AS VARCHAR) AS global_id, count(*) AS est_hits
+FROM hits WHERE listing_id IS NOT NULL GROUP BY listing_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM hits)
+"""
+
 # Default time of the search jobs: the newest stored response.
 SEARCH_NOW = "(SELECT max(fetched_at) FROM {search_pages})"
 
@@ -255,7 +356,8 @@ def approx_distinct_listings_per_search(spark: SparkSession, base: str, rsd: flo
 
 
 def heavy_hitter_listings(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
-    """Listings that make up at least ``share`` of all search hits.
+    """Listings that make up at least ``share`` of all search hits (hits without a listing id
+    count towards the total).
 
     Counts are combined map-side per listing, so a listing with a third of all hits costs one
     partial row per partition; the counts are exact, which meets any error bound.
@@ -263,9 +365,10 @@ def heavy_hitter_listings(spark: SparkSession, base: str, share: float = 0.01) -
     return Catalog(spark, base).sql(f"""
         WITH counts AS (
           SELECT CAST(listing_id AS STRING) AS global_id, count(*) AS est_hits
-          FROM {{search_hits}} WHERE listing_id IS NOT NULL GROUP BY listing_id)
+          FROM {{search_hits}} GROUP BY listing_id)
         SELECT global_id, est_hits FROM counts
-        WHERE est_hits >= {float(share)} * (SELECT sum(est_hits) FROM counts)""")
+        WHERE global_id IS NOT NULL
+          AND est_hits >= {float(share)} * (SELECT sum(est_hits) FROM counts)""")
 
 
 def stream_search_sessions_batch(spark: SparkSession, base: str, gap_hours: int = 2) -> DataFrame:

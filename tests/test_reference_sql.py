@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from estatelake.plans import details, history, model, oracles, quality, ratings
+from estatelake.plans import details, history, model, oracles, quality, ratings, search
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -27,6 +27,12 @@ QUERIES = {
     "best_run": model.best_run,
     "status_transitions": details.status_transitions,
     "unaccepted_domain_values": quality.unaccepted_domain_values,
+    "parse_search_hits": search.parse_search_hits,
+    "search_hit_frequency": search.search_hit_frequency,
+    "active_supply_daily": search.active_supply_daily,
+    "listing_visibility_spells": search.listing_visibility_spells,
+    "expire_unseen_listings": search.expire_unseen_listings,
+    "heavy_hitter_listings": search.heavy_hitter_listings,
 }
 
 
