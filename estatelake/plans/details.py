@@ -136,6 +136,36 @@ def latest_fetch_sql(cat: Catalog) -> str:
 
 # ---------------------------------------------------------------- queries over the raw tables
 
+# The flat rows in DuckDB SQL over the raw table, for tests.
+FLATTEN_DUCKDB = """
+SELECT fetch_id, global_id, tiny_id, address.title AS title, address.city AS city,
+       address.postcode AS postcode, address.province AS province,
+       address.neighbourhood AS neighbourhood, address.municipality AS municipality,
+       price.amount AS price, price.formatted AS price_formatted,
+       property_details.status AS status, offering_type,
+       property_details.object_type AS object_type, property_details.house_type AS house_type,
+       property_details.construction_type AS construction_type,
+       property_details.construction_year AS construction_year,
+       property_details.energy_label AS energy_label,
+       areas.living AS living_area, areas.plot AS plot_area, rooms.bedrooms AS bedrooms,
+       rooms.total AS rooms, description, publication_date,
+       location.latitude AS latitude, location.longitude AS longitude,
+       property_details.features['has_garden'] AS has_garden,
+       property_details.features['has_balcony'] AS has_balcony,
+       property_details.features['has_solar_panels'] AS has_solar_panels,
+       property_details.features['has_heat_pump'] AS has_heat_pump,
+       property_details.features['has_roof_terrace'] AS has_roof_terrace,
+       property_details.features['is_energy_efficient'] AS is_energy_efficient,
+       property_details.features['is_monument'] AS is_monument,
+       urls."full" AS url, coalesce(len(media.photos), 0) AS photo_count,
+       insights."views" AS "views", insights.saves AS saves,
+       coalesce(nullif(brokers[1].id, ''), '') AS broker_id, brokers[1]."name" AS broker_name
+FROM listing_records
+WHERE error IS NULL AND global_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1
+"""
+
+
 def flatten_listing(spark: SparkSession, base: str) -> DataFrame:
     """One flat row per successful fetch: the 39 listing fields keyed by ``fetch_id``."""
     cat = Catalog(spark, base)

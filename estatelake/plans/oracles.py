@@ -31,4 +31,5 @@ ORACLES = {
     "listing_visibility_spells": search.VISIBILITY_SPELLS_DUCKDB,
     "expire_unseen_listings": search.EXPIRED_DUCKDB,
     "heavy_hitter_listings": search.HEAVY_HITTERS_DUCKDB,
+    "flatten_listing": details.FLATTEN_DUCKDB,
 }
