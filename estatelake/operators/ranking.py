@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelake.session import shared_dir
+from estatelake.operators.stats import materialize
+
 
 
 def pick_max(df: DataFrame, keys: Sequence[str], rank: Sequence[Column],
@@ -88,7 +89,6 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_numb
     key) for the numbering to be repeatable.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     src = _view(df, "rownum_in")
@@ -97,8 +97,8 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_numb
     ranged = spark.sql(f"""
         SELECT *, spark_partition_id() AS __pid FROM (
           SELECT /*+ REPARTITION_BY_RANGE({n}, {', '.join(keys)}) */ * FROM (
-            SELECT *, {exprs} FROM {src}))""").checkpoint()
-    ck = _view(ranged, "rownum_ck")
+            SELECT *, {exprs} FROM {src}))""")
+    ck = _view(materialize(ranged, "rownum-ranges"), "rownum_ck")
     return spark.sql(f"""
         WITH sizes AS (SELECT __pid, count(*) AS n FROM {ck} GROUP BY __pid),
         offsets AS (

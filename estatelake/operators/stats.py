@@ -5,6 +5,11 @@ a third of all listings would build one huge buffer in one task.  Here values ar
 per (group, value) - a map-side combined aggregation - and the counted values are summed in one
 global order with range partitioning, which splits a large group over many tasks.  Only the
 (at most two) middle values of each group are kept in the end.
+
+Lineage is cut by writing small intermediate tables (the counted values, the range-partitioned
+rows with their partition number) to the shared folder: each is computed by one job and read
+back, so an expensive input is evaluated once, and a lost executor re-reads files instead of
+recomputing the input.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from estatelake.session import shared_dir
+from estatelake.session import run_dir
 
 
 def _view(df: DataFrame, label: str) -> str:
@@ -23,25 +28,44 @@ def _view(df: DataFrame, label: str) -> str:
     return name
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def count_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and non-NULL value: ``__v`` and its count ``__w``, written once.
+
+    The aggregation combines map-side, so a hot group costs one partial row per distinct value
+    and partition; the result is at most the size of the input and usually far smaller.
+    """
+    src = _view(df, "count_in")
+    k = "".join(f"`{c}`, " for c in keys)
+    return materialize(df.sparkSession.sql(f"""
+        SELECT {k}`{value}` AS __v, count(*) AS __w FROM {src}
+        WHERE `{value}` IS NOT NULL GROUP BY {k}`{value}`"""), "counted-values")
+
+
 def ordered_cumsum(df: DataFrame, order: Sequence[str], weight: str, name: str,
                    partitions: int | None = None) -> DataFrame:
     """Running sum of ``weight`` over the whole frame in ascending ``order`` (column names,
     which must make the order total).
 
-    Rows are range-partitioned on ``order`` and checkpointed so that partition membership is
-    fixed; each partition sums locally and adds the total of all earlier partitions, a table
+    Rows are range-partitioned on ``order`` and written with their partition number so that
+    partition membership is fixed; each partition sums locally and adds the total of all earlier partitions, a table
     with one row per partition.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     src = _view(df, "cumsum_in")
     keys = ", ".join(f"`{c}`" for c in order)
     ranged = spark.sql(f"""
         SELECT *, spark_partition_id() AS __pid FROM (
-          SELECT /*+ REPARTITION_BY_RANGE({n}, {keys}) */ * FROM {src})""").checkpoint()
-    ck = _view(ranged, "cumsum_ck")
+          SELECT /*+ REPARTITION_BY_RANGE({n}, {keys}) */ * FROM {src})""")
+    ck = _view(materialize(ranged, "cumsum-ranges"), "cumsum_ck")
     local_order = ", ".join(f"c.`{c}`" for c in order)
     return spark.sql(f"""
         WITH totals AS (SELECT __pid, sum(`{weight}`) AS t FROM {ck} GROUP BY __pid),
@@ -58,13 +82,14 @@ def ordered_cumsum(df: DataFrame, order: Sequence[str], weight: str, name: str,
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when the count is
     even); NULL values are ignored and groups without a value are absent."""
+    return median_of_counts(count_values(df, keys, value), keys, name)
+
+
+def median_of_counts(counted: DataFrame, keys: Sequence[str], name: str = "median") -> DataFrame:
+    """Exact median per group from the counted values of ``count_values``."""
     keys = list(keys)
-    spark = df.sparkSession
-    src = _view(df, "median_in")
+    spark = counted.sparkSession
     k = "".join(f"`{c}`, " for c in keys)
-    counted = spark.sql(f"""
-        SELECT {k}`{value}` AS __v, count(*) AS __w FROM {src}
-        WHERE `{value}` IS NOT NULL GROUP BY {k}`{value}`""")
     cum = ordered_cumsum(counted, [*keys, "__v"], "__w", "__cum")
     cv = _view(cum, "median_cum")
     on = " AND ".join(f"c.`{c}` <=> s.`{c}`" for c in keys) or "TRUE"
@@ -89,20 +114,19 @@ def running_max_before(df: DataFrame, order: Sequence[str], value: str, name: st
     """Greatest ``value`` over all rows strictly before each row in ascending ``order``
     (column names making the order total); NULL for the first row.
 
-    Same plan as ``ordered_cumsum``: rows are range-partitioned on the order and checkpointed;
+    Same plan as ``ordered_cumsum``: rows are range-partitioned on the order and written;
     each partition takes its local running maximum and combines it with the maximum of all
     earlier partitions, a table with one row per partition.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     src = _view(df, "runmax_in")
     keys = ", ".join(f"`{c}`" for c in order)
     ranged = spark.sql(f"""
         SELECT *, spark_partition_id() AS __pid FROM (
-          SELECT /*+ REPARTITION_BY_RANGE({n}, {keys}) */ * FROM {src})""").checkpoint()
-    ck = _view(ranged, "runmax_ck")
+          SELECT /*+ REPARTITION_BY_RANGE({n}, {keys}) */ * FROM {src})""")
+    ck = _view(materialize(ranged, "runmax-ranges"), "runmax_ck")
     local_order = ", ".join(f"c.`{c}`" for c in order)
     return spark.sql(f"""
         WITH tops AS (SELECT __pid, max(`{value}`) AS t FROM {ck} GROUP BY __pid),

@@ -20,7 +20,8 @@ VALUATION_STATUS = "woz"
 DUTCH_MONTHS = ["jan", "feb", "mrt", "apr", "mei", "jun", "jul", "aug", "sep", "okt", "nov", "dec"]
 
 # Upsert of price events on the four-part key compared exactly: the event of the latest fetch
-# wins (then the greater fetch id, then the greater price, NULL last); a row with a NULL key
+# wins (then the greater fetch id, then the greater price, NULL last; remaining ties go to the
+# greater display price and timestamp text so reruns pick the same row); a row with a NULL key
 # part never matches and is kept once per input row.
 HISTORY_UPSERT_SQL = """
 SELECT w.* FROM (
@@ -159,7 +160,8 @@ SELECT global_id, price, human_price, date, timestamp, source, status, fetched_a
 FROM (SELECT DISTINCT * FROM price_events
       WHERE global_id IS NOT NULL AND date IS NOT NULL AND source IS NOT NULL AND status IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY global_id, date, source, status
-                           ORDER BY fetched_at DESC, fetch_id DESC, price DESC NULLS LAST) = 1
+                           ORDER BY fetched_at DESC, fetch_id DESC, price DESC NULLS LAST,
+                                    human_price DESC NULLS LAST, timestamp DESC NULLS LAST) = 1
 UNION ALL
 SELECT global_id, price, human_price, date, timestamp, source, status, fetched_at
 FROM price_events WHERE global_id IS NULL OR date IS NULL OR source IS NULL OR status IS NULL

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators.mutations import SchemaDrift, incremental_merge, schema_differences
-from estatelake.operators.stats import exact_median
+from estatelake.operators.stats import count_values, exact_median, materialize, median_of_counts
 from estatelake.plans.details import DETAIL_FIELDS, FLAGS, detail_upsert_sql, successful_fetches_sql
 from estatelake.plans.history import VALUATION_STATUS, event_date_sql, latest_asking_sql, latest_sold_sql, timeline
 from estatelake.sources.catalog import Catalog, derived, ts_literal
@@ -132,18 +132,23 @@ def price_per_sqm_by_city_month(spark: SparkSession, base: str) -> DataFrame:
 
 def grouped_stats(rows: DataFrame, keys: list[str], value: str, count_name: str,
                   median_name: str, mean_name: str) -> DataFrame:
-    """Per group: row count, exact median and mean of ``value``."""
+    """Per group: number of non-NULL values, their exact median and mean.
+
+    All three come from one written table of counted values, so ``rows`` is evaluated once.
+    """
     spark = rows.sparkSession
-    med = exact_median(rows, keys, value, median_name)
+    counted = count_values(rows, keys, value)
+    med = median_of_counts(counted, keys, median_name)
     view = f"stats_in_{uuid.uuid4().hex[:12]}"
-    rows.createOrReplaceTempView(view)
+    counted.createOrReplaceTempView(view)
     med.createOrReplaceTempView(view + "_m")
     k = ", ".join(f"s.`{c}`" for c in keys)
     on = " AND ".join(f"s.`{c}` <=> m.`{c}`" for c in keys)
+    group = ", ".join(f"`{c}`" for c in keys)
     return spark.sql(f"""
         SELECT {k}, s.n AS `{count_name}`, m.`{median_name}`, s.mean AS `{mean_name}`
-        FROM (SELECT {', '.join(f'`{c}`' for c in keys)}, count(*) AS n, avg(`{value}`) AS mean
-              FROM {view} GROUP BY {', '.join(f'`{c}`' for c in keys)}) s
+        FROM (SELECT {group}, sum(__w) AS n, sum(CAST(__v AS DOUBLE) * __w) / sum(__w) AS mean
+              FROM {view} GROUP BY {group}) s
         LEFT JOIN {view}_m m ON {on}""")
 
 
@@ -221,6 +226,7 @@ def broker_leaderboard(spark: SparkSession, base: str) -> DataFrame:
         FROM {{listings_mart}} m JOIN latest l ON m.global_id = l.global_id
         LEFT JOIN {outcomes_sql(cat)} o ON m.global_id = o.global_id
         WHERE l.broker_id <> ''""")
+    carried = materialize(carried, "broker-carried")
     carried.createOrReplaceTempView(cat.name("broker_carried"))
     exact_median(carried, ["broker_id"], "current_price", "median_price").createOrReplaceTempView(
         cat.name("broker_price"))
