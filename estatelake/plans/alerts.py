@@ -17,9 +17,11 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from estatelake.operators.mutations import insert_if_absent
 from estatelake.operators.ranking import global_row_number
+from estatelake.operators.stats import materialize
 
 # Display constants of the cards: sender name, colour (green), payload size and footer label.
 USERNAME = "ELO Scout"
@@ -176,24 +178,28 @@ def deliver(payloads: DataFrame, notified: DataFrame, send: Callable[[str], None
     """Send the payloads in batch order and return the ledger with every sent listing added
     (a listing already present keeps its first time).
 
-    Payloads are pulled one partition at a time in batch order.  When a send fails, the ledger
-    of the batches already sent is attached to the raised ``DeliveryFailed`` so it can be
-    written before the job fails.
+    The payloads are written once to the shared folder; they are then pulled one at a time in
+    batch order (a webhook takes them in sequence) and the driver keeps only the number of the
+    last batch sent.  The ledger rows are the cards of the sent batches, taken by Spark from
+    the written payloads.  When a send fails, the ledger of the batches already sent is
+    attached to the raised ``DeliveryFailed`` so it can be written before the job fails.
     """
-    spark = payloads.sparkSession
-    sent: list[str] = []
+    written = materialize(payloads.select("batch", "cards", "payload_json"), "alert-payloads")
+    last_sent: int | None = None
 
     def ledger() -> DataFrame:
-        batch = spark.createDataFrame([(g, now) for g in sent],
-                                      "global_id string, notified_at timestamp")
+        sent = written.where(F.lit(last_sent is not None)
+                             & (F.col("batch") <= F.lit(last_sent if last_sent is not None else -1)))
+        batch = sent.select(F.explode("cards").alias("global_id"),
+                            F.lit(now).cast("timestamp").alias("notified_at"))
         return insert_if_absent(notified, batch, ["global_id"])
 
-    for row in payloads.orderBy("batch").select("batch", "cards", "payload_json").toLocalIterator():
+    for row in written.orderBy("batch").toLocalIterator():
         try:
             send(row["payload_json"])
         except Exception as exc:
             raise DeliveryFailed(f"payload {row['batch']} failed: {exc}", ledger()) from exc
-        sent.extend(row["cards"])
+        last_sent = row["batch"]
     return ledger()
 
 

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.operators.stats import running_max_before
+from estatelake.operators.stats import materialize, running_max_before
 from estatelake.plans import alerts
 from estatelake.plans.details import FLATTEN_SELECT, FLAT_COLUMNS, detail_upsert_sql
 from estatelake.plans.history import history_upsert_sql
@@ -194,6 +194,13 @@ def stream_listing_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- alerts
 
+# Mart columns an alert card shows.
+ALERT_MART_COLUMNS = ["global_id", "title", "city", "postcode", "neighbourhood", "url",
+                      "current_price", "living_area", "plot_area", "bedrooms", "rooms",
+                      "energy_label", "price_per_sqm", "object_type", "house_type",
+                      "construction_year", "offering_type"]
+
+
 def alert_once_stream(predictions: DataFrame, mart: DataFrame, search: DataFrame, state_dir: str,
                       send: Callable[[str], None], min_elo: float = alerts.MIN_ELO,
                       now: dt.datetime | None = None) -> DataFrame:
@@ -202,6 +209,10 @@ def alert_once_stream(predictions: DataFrame, mart: DataFrame, search: DataFrame
     batch finds its listings already in the ledger and sends nothing new for them."""
     spark = predictions.sparkSession
     wh = Warehouse(spark, f"{state_dir}/tables")
+    # The mart and search snapshots every batch joins against are written once when the stream
+    # starts, so a micro-batch reads them instead of deriving them again from the raw tables.
+    mart = materialize(mart.select(*ALERT_MART_COLUMNS), "alert-mart")
+    search = materialize(search.select("global_id", "broker_name", "last_seen_at"), "alert-search")
 
     def merge(batch: DataFrame, _: int) -> DataFrame:
         ledger = _read(wh, "notified", LEDGER)
