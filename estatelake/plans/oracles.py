@@ -4,7 +4,7 @@ Each statement reads the raw tables as views named after them and returns the sa
 the Spark query of the same name; the tests run both and compare the rows.
 """
 
-from estatelake.plans import details, history, model, quality, ratings, search
+from estatelake.plans import details, history, model, quality, ratings, search, worklists
 
 ORACLES = {
     "ratings_rollup": ratings.RATINGS_ROLLUP_DUCKDB,
@@ -32,4 +32,6 @@ ORACLES = {
     "expire_unseen_listings": search.EXPIRED_DUCKDB,
     "heavy_hitter_listings": search.HEAVY_HITTERS_DUCKDB,
     "flatten_listing": details.FLATTEN_DUCKDB,
+    "cascade_stale_details": worklists.CASCADE_STALE_DUCKDB,
+    "detail_worklist": worklists.DETAIL_WORKLIST_DUCKDB,
 }

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.plans.details import detail_table_sql
-from estatelake.plans.search import search_table_sql
+from estatelake.plans.search import HITS_DUCKDB, search_table_sql
 from estatelake.sources.catalog import Catalog, ts_literal
 
 # Default time of the history worklist: the newest load over the three raw sources.
@@ -22,6 +22,42 @@ LATEST_LOAD = """greatest(
   (SELECT max(fetched_at) FROM {price_events}))"""
 
 
+# Tests state the stale cascade and the detail worklist in DuckDB SQL over the raw tables.
+# This prefix adds each listing's search state (active unless last seen more than seven days
+# before the newest stored response) and the detail keys with their last fetch time.
+SEARCH_AND_DETAILS_DUCKDB = HITS_DUCKDB + """,
+search AS (
+  SELECT CAST(listing_id AS VARCHAR) AS global_id,
+         NOT (max(fetched_at) < (SELECT max(fetched_at) FROM search_pages) - INTERVAL 7 DAY) AS is_active
+  FROM hits WHERE listing_id IS NOT NULL GROUP BY listing_id),
+fetches AS (
+  SELECT fetch_id, global_id, property_details.status AS status, fetched_at
+  FROM listing_records
+  WHERE error IS NULL AND global_id IS NOT NULL AND requested_id IS NOT NULL AND requested_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1),
+details AS (
+  SELECT global_id, status, fetched_at AS last_fetched_at FROM fetches WHERE status IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY global_id, status
+                             ORDER BY fetched_at DESC NULLS LAST, fetch_id DESC) = 1
+  UNION ALL
+  SELECT global_id, status, fetched_at FROM fetches WHERE status IS NULL)
+"""
+
+CASCADE_STALE_DUCKDB = SEARCH_AND_DETAILS_DUCKDB + """
+SELECT d.global_id, d.status, d.last_fetched_at
+FROM details d JOIN search s ON d.global_id = s.global_id
+WHERE NOT s.is_active
+"""
+
+DETAIL_WORKLIST_DUCKDB = SEARCH_AND_DETAILS_DUCKDB + """
+SELECT s.global_id FROM search s
+WHERE s.is_active
+  AND (NOT EXISTS (SELECT 1 FROM details d WHERE d.global_id = s.global_id)
+       OR EXISTS (SELECT 1 FROM details d JOIN search x ON d.global_id = x.global_id
+                  WHERE d.global_id = s.global_id AND NOT x.is_active))
+"""
+
+
 def cascade_stale_details(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
     """Detail rows whose listing is inactive in search at ``now`` (and so are marked stale)."""
     cat = Catalog(spark, base)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from estatelake.plans import details, history, model, oracles, quality, ratings, search
+from estatelake.plans import details, history, model, oracles, quality, ratings, search, worklists
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -34,6 +34,8 @@ QUERIES = {
     "expire_unseen_listings": search.expire_unseen_listings,
     "heavy_hitter_listings": search.heavy_hitter_listings,
     "flatten_listing": details.flatten_listing,
+    "cascade_stale_details": worklists.cascade_stale_details,
+    "detail_worklist": worklists.detail_worklist,
 }
 
 
