@@ -34,4 +34,5 @@ ORACLES = {
     "flatten_listing": details.FLATTEN_DUCKDB,
     "cascade_stale_details": worklists.CASCADE_STALE_DUCKDB,
     "detail_worklist": worklists.DETAIL_WORKLIST_DUCKDB,
+    "history_worklist": worklists.HISTORY_WORKLIST_DUCKDB,
 }

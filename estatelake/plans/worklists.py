@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.plans.details import detail_table_sql
-from estatelake.plans.search import HITS_DUCKDB, search_table_sql
+from estatelake.plans.search import HITS_DUCKDB, SEARCH_TABLE_SQL, search_table_sql
 from estatelake.sources.catalog import Catalog, ts_literal
 
 # Default time of the history worklist: the newest load over the three raw sources.
@@ -31,16 +31,18 @@ search AS (
          NOT (max(fetched_at) < (SELECT max(fetched_at) FROM search_pages) - INTERVAL 7 DAY) AS is_active
   FROM hits WHERE listing_id IS NOT NULL GROUP BY listing_id),
 fetches AS (
-  SELECT fetch_id, global_id, property_details.status AS status, fetched_at
+  SELECT fetch_id, global_id, property_details.status AS status, fetched_at,
+         urls."full" AS url, address.title AS title, address.postcode AS postcode
   FROM listing_records
   WHERE error IS NULL AND global_id IS NOT NULL AND requested_id IS NOT NULL AND requested_id <> ''
   QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1),
 details AS (
-  SELECT global_id, status, fetched_at AS last_fetched_at FROM fetches WHERE status IS NOT NULL
+  SELECT global_id, status, fetched_at AS last_fetched_at, url, title, postcode
+  FROM fetches WHERE status IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY global_id, status
                              ORDER BY fetched_at DESC NULLS LAST, fetch_id DESC) = 1
   UNION ALL
-  SELECT global_id, status, fetched_at FROM fetches WHERE status IS NULL)
+  SELECT global_id, status, fetched_at, url, title, postcode FROM fetches WHERE status IS NULL)
 """
 
 CASCADE_STALE_DUCKDB = SEARCH_AND_DETAILS_DUCKDB + """
@@ -57,6 +59,40 @@ WHERE s.is_active
                   WHERE d.global_id = s.global_id AND NOT x.is_active))
 """
 
+# One time for the history worklist: the newest load over the three sources; the search state
+# is taken at that time too.
+HISTORY_WORKLIST_DUCKDB = HITS_DUCKDB + """,
+now AS (
+  SELECT greatest((SELECT max(fetched_at) FROM search_pages),
+                  (SELECT max(fetched_at) FROM listing_records),
+                  (SELECT max(fetched_at) FROM price_events)) AS t),
+active AS (
+  SELECT CAST(listing_id AS VARCHAR) AS global_id FROM hits WHERE listing_id IS NOT NULL
+  GROUP BY listing_id
+  HAVING NOT (max(fetched_at) < (SELECT t FROM now) - INTERVAL 7 DAY)),
+fetches AS (
+  SELECT fetch_id, global_id, property_details.status AS status, fetched_at,
+         urls."full" AS url, address.title AS title, address.postcode AS postcode
+  FROM listing_records
+  WHERE error IS NULL AND global_id IS NOT NULL AND requested_id IS NOT NULL AND requested_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1),
+details AS (
+  SELECT global_id, url, title, postcode FROM fetches WHERE status IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY global_id, status
+                             ORDER BY fetched_at DESC NULLS LAST, fetch_id DESC) = 1
+  UNION ALL
+  SELECT global_id, url, title, postcode FROM fetches WHERE status IS NULL),
+last AS (
+  SELECT global_id, max(fetched_at) AS last_at FROM price_events
+  WHERE global_id IS NOT NULL GROUP BY global_id)
+SELECT DISTINCT d.global_id, d.url, d.title, d.postcode
+FROM details d
+WHERE d.global_id IN (SELECT global_id FROM active)
+  AND (d.global_id NOT IN (SELECT global_id FROM last)
+       OR (SELECT l.last_at FROM last l WHERE l.global_id = d.global_id)
+          < (SELECT t FROM now) - INTERVAL 7 DAY)
+"""
+
 
 def cascade_stale_details(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
     """Detail rows whose listing is inactive in search at ``now`` (and so are marked stale)."""
@@ -83,7 +119,8 @@ def detail_worklist(spark: SparkSession, base: str, now: dt.datetime | None = No
 def history_worklist(spark: SparkSession, base: str, now: dt.datetime | None = None,
                      staleness_days: int = 7) -> DataFrame:
     """Active listings whose history is missing or older than ``staleness_days``, once per
-    distinct (global_id, url, title, postcode) of their detail rows."""
+    distinct (global_id, url, title, postcode) of their detail rows.  One ``now`` (by default
+    the newest load over the three sources) decides both activity in search and staleness."""
     cat = Catalog(spark, base)
     at = ts_literal(now) if now is not None else cat.render(LATEST_LOAD)
     details = cat.view("detail_upsert")
@@ -92,7 +129,7 @@ def history_worklist(spark: SparkSession, base: str, now: dt.datetime | None = N
                       GROUP BY global_id)
         SELECT DISTINCT d.global_id, d.url, d.title, d.postcode
         FROM {details} d
-        LEFT SEMI JOIN (SELECT global_id FROM {search_table_sql(cat, now)} WHERE is_active) s
+        LEFT SEMI JOIN (SELECT global_id FROM ({cat.render(SEARCH_TABLE_SQL, now=at)}) WHERE is_active) s
           ON d.global_id = s.global_id
         LEFT JOIN last h ON d.global_id = h.global_id
         WHERE h.global_id IS NULL OR h.last_at < {at} - make_dt_interval({int(staleness_days)})""")
