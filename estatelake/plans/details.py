@@ -53,10 +53,13 @@ FLATTEN_SELECT = """
   get(brokers, 0).name AS broker_name
 """
 
-# Every stored fetch once, flattened, with its request and outcome.
+# Every stored fetch once, flattened, with its request and outcome.  Rows that share a fetch_id
+# are copies, so one value per column and fetch_id is the row; unlike a DISTINCT over whole
+# rows, this lets each job read only the columns it uses (the scan prunes the rest).
 FETCHES_SQL = f"""
-SELECT DISTINCT fetch_id, requested_id, fetched_at, error, {FLATTEN_SELECT}
-FROM {{listing_records}}
+SELECT fetch_id, {", ".join(f"any_value({c}) AS {c}" for c in ["requested_id", "fetched_at", "error", *FLAT_COLUMNS])}
+FROM (SELECT fetch_id, requested_id, fetched_at, error, {FLATTEN_SELECT} FROM {{listing_records}})
+GROUP BY fetch_id
 """
 
 # Detail-table columns after the key and before the lifecycle columns.
