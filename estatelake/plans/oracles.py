@@ -5,6 +5,7 @@ the Spark query of the same name; the tests run both and compare the rows.
 """
 
 from estatelake.plans import details, history, model, quality, ratings, search, worklists
+from estatelake.streaming import jobs
 
 ORACLES = {
     "ratings_rollup": ratings.RATINGS_ROLLUP_DUCKDB,
@@ -35,4 +36,5 @@ ORACLES = {
     "cascade_stale_details": worklists.CASCADE_STALE_DUCKDB,
     "detail_worklist": worklists.DETAIL_WORKLIST_DUCKDB,
     "history_worklist": worklists.HISTORY_WORKLIST_DUCKDB,
+    "stream_search_sessions": jobs.SEARCH_SESSIONS_DUCKDB,
 }

@@ -373,9 +373,13 @@ def heavy_hitter_listings(spark: SparkSession, base: str, share: float = 0.01) -
 
 def stream_search_sessions_batch(spark: SparkSession, base: str, gap_hours: int = 2) -> DataFrame:
     """Sessions of search activity per saved search over all stored responses: responses
-    closer than ``gap_hours`` to the previous one belong to one session."""
+    closer than ``gap_hours`` to the previous one belong to one session.  Stored copies of a
+    response share its response_id, so responses are counted once per id without reading
+    their bodies."""
     rows = Catalog(spark, base).sql(
         "SELECT search_id, fetched_at, 1 AS one, CAST(http_status <> 200 AS INT) AS bad "
-        "FROM (SELECT DISTINCT * FROM {search_pages})")
+        "FROM (SELECT response_id, any_value(search_id) AS search_id, "
+        "any_value(fetched_at) AS fetched_at, any_value(http_status) AS http_status "
+        "FROM {search_pages} GROUP BY response_id)")
     return gap_sessions(rows, ["search_id"], "fetched_at", gap_hours * 3600,
                         {"responses": "one", "failed": "bad"})

@@ -308,6 +308,29 @@ def sessions_from_buckets(buckets: DataFrame, gap_hours: int) -> DataFrame:
         width=int(gap_hours) * 3600 * 1_000_000, buckets="session_buckets"))
 
 
+# The final sessions in DuckDB SQL over the raw table, for tests (two-hour gap).
+SEARCH_SESSIONS_DUCKDB = """
+WITH responses AS (
+  SELECT response_id, any_value(search_id) AS search_id, any_value(fetched_at) AS fetched_at,
+         any_value(http_status) AS http_status
+  FROM search_pages GROUP BY response_id),
+times AS (
+  SELECT search_id, fetched_at, count(*) AS n, count(*) FILTER (WHERE http_status <> 200) AS bad
+  FROM responses GROUP BY search_id, fetched_at),
+gaps AS (
+  SELECT *, epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (
+              PARTITION BY search_id ORDER BY fetched_at)) AS since_previous
+  FROM times),
+numbered AS (
+  SELECT *, sum(CASE WHEN since_previous IS NULL OR since_previous > 7200000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY search_id ORDER BY fetched_at ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps)
+SELECT search_id, min(fetched_at) AS session_start, max(fetched_at) AS session_end,
+       sum(n) AS responses, sum(bad) AS failed
+FROM numbered GROUP BY search_id, session
+"""
+
+
 def stream_search_sessions(spark: SparkSession, base: str, gap_hours: int = 2) -> DataFrame:
     """Stream stored search responses (each stored response once) into session buckets and
     report the sessions of every saved search, late responses included."""

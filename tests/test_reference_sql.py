@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from estatelake.plans import details, history, model, oracles, quality, ratings, search, worklists
+from estatelake.streaming import jobs
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -37,6 +38,7 @@ QUERIES = {
     "cascade_stale_details": worklists.cascade_stale_details,
     "detail_worklist": worklists.detail_worklist,
     "history_worklist": worklists.history_worklist,
+    "stream_search_sessions": jobs.stream_search_sessions,
 }
 
 
@@ -49,3 +51,11 @@ def test_every_statement_has_a_query():
 def test_matches_reference_sql(spark, request, name, folder):
     base = request.getfixturevalue(folder)
     assert_same_rows(QUERIES[name](spark, base), base, oracles.ORACLES[name])
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_batch_sessions_match_the_stream_statement(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(search.stream_search_sessions_batch(spark, base).select(
+        "search_id", "session_start", "session_end", "responses", "failed"),
+        base, jobs.SEARCH_SESSIONS_DUCKDB)
