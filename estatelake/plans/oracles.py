@@ -37,4 +37,5 @@ ORACLES = {
     "detail_worklist": worklists.DETAIL_WORKLIST_DUCKDB,
     "history_worklist": worklists.HISTORY_WORKLIST_DUCKDB,
     "stream_search_sessions": jobs.SEARCH_SESSIONS_DUCKDB,
+    "check_source_freshness": quality.FRESHNESS_DUCKDB,
 }

@@ -36,6 +36,34 @@ def _values(items: list[str]) -> str:
     return ", ".join(f"'{v}'" for v in items)
 
 
+# The freshness report in DuckDB SQL over the raw tables, for tests (now = newest load overall).
+FRESHNESS_DUCKDB = """
+WITH loads AS (
+  SELECT 'search' AS source,
+         (SELECT max(fetched_at) FROM search_pages
+          WHERE http_status = 200 AND json_valid(body)) AS max_loaded_at
+  UNION ALL
+  SELECT 'details', (SELECT max(fetched_at) FROM listing_records
+                     WHERE error IS NULL AND global_id IS NOT NULL)
+  UNION ALL
+  SELECT 'history', (SELECT max(fetched_at) FROM price_events)),
+limits(source, warn_h, error_h) AS (VALUES ('search', 12, 25), ('details', 25, 49), ('history', 25, 49)),
+now AS (
+  SELECT greatest((SELECT max(fetched_at) FROM search_pages),
+                  (SELECT max(fetched_at) FROM listing_records),
+                  (SELECT max(fetched_at) FROM price_events)) AS t),
+aged AS (
+  SELECT l.source, l.max_loaded_at,
+         (epoch_us((SELECT t FROM now)) - epoch_us(l.max_loaded_at)) / 3600000000.0 AS age_hours,
+         m.warn_h, m.error_h
+  FROM loads l JOIN limits m ON l.source = m.source)
+SELECT source, max_loaded_at, CAST(age_hours AS DOUBLE) AS age_hours,
+       CASE WHEN max_loaded_at IS NULL OR age_hours > error_h THEN 'error'
+            WHEN age_hours > warn_h THEN 'warn' ELSE 'pass' END AS status
+FROM aged
+"""
+
+
 def check_source_freshness(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
     """Per raw source: newest load time, its age in hours at ``now`` and pass, warn or error."""
     cat = Catalog(spark, base)
