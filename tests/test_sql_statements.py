@@ -49,7 +49,7 @@ def test_every_statement_has_a_query():
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_sql_statement(spark, request, name, folder):
     base = request.getfixturevalue(folder)
     assert_same_rows(QUERIES[name](spark, base), base, oracles.ORACLES[name])
 
