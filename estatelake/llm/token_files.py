@@ -18,6 +18,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ SPACE = r"[^\S\x1c-\x1f]"      # white space as the tokenizer sees it
 CHUNK = re.compile(rf"{SPACE}*[\S\x1c-\x1f]+|{SPACE}+")
 SEVERAL_SPACES = re.compile(rf"{SPACE} ")
 TAIL = ".,;:!?#%*&$"          # marks that are tokens of their own after a letter
-KNOWN_CHUNKS = 1_000_000      # chunks whose ids a worker keeps at a time
+KNOWN_CHUNKS = 800_000       # chunks whose ids a worker keeps at a time
 BLOCK_IDS = 1 << 16
 
 
@@ -127,6 +128,12 @@ class ChunkEncoder:
         return self.chunks[first] + b"".join(map(self.after_space.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> ChunkEncoder:
+    """The worker's encoder, which keeps what it has learnt from one task to the next."""
+    return ChunkEncoder(tokenizer_json)
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_id: int = 0) -> None:
     """Encode ``documents`` (``doc_id, text``) in ascending order of ``doc_id`` and write them.
 
@@ -136,7 +143,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = ChunkEncoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_of(tokenizer_json), np.array([end_id], "<u4").tobytes()
         part, block, names, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def row() -> pa.RecordBatch:
