@@ -189,7 +189,8 @@ def removed_ranges(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
 
     marked = materialize(documents.select("key.doc_id", "key.hash", "text").mapInArrow(mark, places), "landmarks")
     # most landmarks occur once and take no further part
-    several = marked.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece")
+    several = materialize(marked.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece"),
+                          "repeated-pieces")             # a written side lets Spark split a crowded piece
     marked = materialize(marked.join(several, "piece"), "repeated-landmarks")
     # the columns of one group's first row belong together, and any row will do
     members = marked.groupBy("piece", "around").agg(F.count("*").alias("n"), *(
