@@ -69,8 +69,7 @@ DETAIL_FIELDS = [c for c in FLAT_COLUMNS if c not in ("broker_id", "broker_name"
 # without a status is a row of its own.
 DETAIL_UPSERT_SQL = """
 WITH rows AS (
-  SELECT {fields}, to_json(named_struct({json_fields}), map('ignoreNullFields', 'false')) AS raw_json,
-         fetched_at, fetch_id
+  SELECT {fields}, fetched_at, fetch_id
   FROM {source}
   WHERE error IS NULL AND global_id IS NOT NULL AND requested_id IS NOT NULL AND requested_id <> ''
 )
@@ -78,23 +77,29 @@ SELECT w.* FROM (
   SELECT max_by(named_struct({row_struct}), struct(fetched_at, fetch_id)) AS w
   FROM rows WHERE status IS NOT NULL GROUP BY global_id, status)
 UNION ALL
-SELECT {fields}, raw_json, fetched_at AS ingested_at, fetched_at AS last_fetched_at
+SELECT {fields}, fetched_at AS ingested_at, fetched_at AS last_fetched_at
 FROM rows WHERE status IS NULL
 """
 
 
-def detail_upsert_sql(source: str) -> str:
-    """SQL of the detail table (without stale flags) from a FROM-source of flattened fetches."""
+# What most jobs read of the detail table: all but the long text.
+BRIEF_FIELDS = [c for c in DETAIL_FIELDS if c != "description"]
+
+
+def detail_upsert_sql(source: str, fields: list[str] = BRIEF_FIELDS) -> str:
+    """SQL of the detail table (without stale flags and raw record) from a FROM-source of
+    flattened fetches."""
     return DETAIL_UPSERT_SQL.format(
-        fields=", ".join(DETAIL_FIELDS),
-        json_fields=", ".join(f"'{c}', {c}" for c in DETAIL_FIELDS),
-        row_struct=", ".join([f"'{c}', {c}" for c in DETAIL_FIELDS]
-                             + ["'raw_json', raw_json", "'ingested_at', fetched_at",
-                                "'last_fetched_at', fetched_at"]),
+        fields=", ".join(fields),
+        row_struct=", ".join([f"'{c}', {c}" for c in fields]
+                             + ["'ingested_at', fetched_at", "'last_fetched_at', fetched_at"]),
         source=source)
 
 
-DETAIL_COLUMNS = ", ".join(DETAIL_FIELDS + ["raw_json", "ingested_at", "last_fetched_at"])
+# The stored record of a detail row, made from the row after the upsert has chosen it.
+RAW_JSON = ("to_json(named_struct(" + ", ".join(f"'{c}', {c}" for c in DETAIL_FIELDS)
+            + "), map('ignoreNullFields', 'false')) AS raw_json")
+DETAIL_COLUMNS = ", ".join([*DETAIL_FIELDS, RAW_JSON, "ingested_at", "last_fetched_at"])
 
 
 @derived("detail_fetches")
@@ -107,12 +112,17 @@ def _detail_upsert(cat: Catalog) -> str:
     return detail_upsert_sql(cat.view("detail_fetches"))
 
 
-def detail_table_sql(cat: Catalog, now: dt.datetime | None = None) -> str:
+@derived("detail_upsert_full")
+def _detail_upsert_full(cat: Catalog) -> str:
+    return detail_upsert_sql(cat.view("detail_fetches"), DETAIL_FIELDS)
+
+
+def detail_table_sql(cat: Catalog, now: dt.datetime | None = None, upsert: str = "detail_upsert") -> str:
     """A FROM-source for the detail table with stale flags cascaded from the search table at
     ``now``: a detail row is stale exactly when its listing is inactive in search."""
     return f"""(
       SELECT d.*, coalesce(s.inactive, FALSE) AS is_stale
-      FROM {cat.view('detail_upsert')} d
+      FROM {cat.view(upsert)} d
       LEFT JOIN (SELECT global_id, TRUE AS inactive FROM {search_table_sql(cat, now)}
                  WHERE NOT is_active) s
         ON d.global_id = s.global_id)"""
@@ -179,8 +189,7 @@ def ingest_listing_details(spark: SparkSession, base: str, now: dt.datetime | No
     """The detail table: one row per listing and status, flagged stale where the listing has
     expired from search at ``now``."""
     cat = Catalog(spark, base)
-    source = cat.view("detail_table") if now is None else detail_table_sql(cat, now)
-    return cat.sql(f"SELECT {DETAIL_COLUMNS}, is_stale FROM {source}")
+    return cat.sql(f"SELECT {DETAIL_COLUMNS}, is_stale FROM {detail_table_sql(cat, now, 'detail_upsert_full')}")
 
 
 def detail_ingest_counts(spark: SparkSession, base: str) -> DataFrame:

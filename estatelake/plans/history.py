@@ -87,14 +87,11 @@ def latest_sold_sql(cat: Catalog, history: str | None = None) -> str:
 
 def timeline(cat: Catalog) -> DataFrame:
     """History rows with their calendar date and 1-based position in calendar order."""
-    name = cat.name("timeline")
-    if name in cat._done:
-        return cat.spark.table(name)
     dated = cat.sql(f"SELECT {HISTORY_COLUMNS}, {event_date_sql()} AS event_date FROM {{history_table}}")
     order = ["event_date IS NULL", "event_date", "status IS NULL", "status", "source IS NULL", "source",
              "price IS NULL", "price", "date", "timestamp", "human_price", "ingested_at"]
     numbered = number_within_key(dated, ["global_id"], order, "seq")
-    cat.register("timeline", numbered.select("global_id", "event_date", "source", "status", "price", "seq"))
+    name = cat.register("timeline", numbered.select("global_id", "event_date", "source", "status", "price", "seq"))
     return cat.spark.table(name)
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from estatelake.operators.stats import materialize
 from estatelake.sources.catalog import Catalog, ts_literal
 from estatelake.sources.tables import RAW_SCHEMAS
 
@@ -85,10 +86,25 @@ def check_source_freshness(spark: SparkSession, base: str, now: dt.datetime | No
         FROM aged""")
 
 
+# What the checks read of each table.
+CHECKED_COLUMNS = {
+    "search_table": ["global_id", "title", "city"],
+    "detail_table": ["global_id", "title", "city", "status", "energy_label", "price", "living_area"],
+    "history_table": ["global_id", "date", "source", "status"],
+    "listings_mart": ["global_id", "title", "city", "status", "energy_label", "current_price", "living_area"],
+}
+
+
+def _written(cat: Catalog, table: str, columns: list[str]) -> str:
+    """A view of the checked columns, written once so that no check derives the table again."""
+    name = cat.name(f"checked_{table}")
+    materialize(cat.table(table).select(columns), f"checked-{table}").createOrReplaceTempView(name)
+    return name
+
+
 def _suite(cat: Catalog) -> list[tuple[str, str, str]]:
     """(check_name, table_name, SQL counting the offending rows) of the declared suite."""
-    search, details, history, mart = (cat.view("search_table"), cat.view("detail_table"),
-                                      cat.view("history_table"), cat.view("listings_mart"))
+    search, details, history, mart = (_written(cat, table, columns) for table, columns in CHECKED_COLUMNS.items())
     tables = {"search_results": search, "listing_details": details, "price_history": history,
               "listings_mart": mart}
     checks: list[tuple[str, str, str]] = []
@@ -104,22 +120,23 @@ def _suite(cat: Catalog) -> list[tuple[str, str, str]]:
     not_null("listing_details", "city")
     for col in ("date", "source", "status"):
         not_null("price_history", col)
+    not_null("search_results", "title")
+    not_null("search_results", "city")
     not_null("listings_mart", "title")
     not_null("listings_mart", "city")
     not_null("listings_mart", "status")
 
     def unique(table: str, cols: str, name: str) -> None:
-        checks.append((name, table, f"""SELECT coalesce(sum(n), 0) FROM (
-            SELECT count(*) AS n FROM {tables[table]} WHERE {' AND '.join(c + ' IS NOT NULL' for c in cols.split(', '))}
+        checks.append((name, table, f"""SELECT count(*) FROM (
+            SELECT {cols} FROM {tables[table]} WHERE {' AND '.join(c + ' IS NOT NULL' for c in cols.split(', '))}
             GROUP BY {cols} HAVING count(*) > 1)"""))
 
     unique("search_results", "global_id", "unique_global_id")
     unique("listings_mart", "global_id", "unique_global_id")
-    checks.append(("unique_global_id", "staged_listings", f"""SELECT coalesce(sum(n), 0) FROM (
-        SELECT count(*) AS n FROM (SELECT DISTINCT global_id, status FROM {details}) WHERE global_id IS NOT NULL
-        GROUP BY global_id, status HAVING count(*) > 1)"""))
-    checks.append(("unique_global_id_date_source_status", "price_history", f"""SELECT coalesce(sum(n), 0) FROM (
-        SELECT count(*) AS n FROM {history} GROUP BY global_id, date, source, status HAVING count(*) > 1)"""))
+    checks.append(("unique_global_id", "staged_listings", f"""SELECT count(*) FROM (
+        SELECT global_id FROM {details} WHERE global_id IS NOT NULL GROUP BY global_id HAVING count(*) > 1)"""))
+    checks.append(("unique_global_id_date_source_status", "price_history", f"""SELECT count(*) FROM (
+        SELECT global_id FROM {history} GROUP BY global_id, date, source, status HAVING count(*) > 1)"""))
 
     def accepted(table: str, col: str, values: list[str]) -> None:
         checks.append((f"accepted_values_{col}", table,
@@ -149,7 +166,7 @@ def _suite(cat: Catalog) -> list[tuple[str, str, str]]:
 
 def run_quality_checks(spark: SparkSession, base: str) -> DataFrame:
     """Every declared check over the search, detail, history and mart tables: failing rows
-    (for uniqueness, rows of repeated values) and pass or fail."""
+    (for uniqueness, repeated values) and pass or fail."""
     cat = Catalog(spark, base)
     parts = [f"SELECT '{name}' AS check_name, '{table}' AS table_name, CAST(({sql}) AS BIGINT) AS failures"
              for name, table, sql in _suite(cat)]
@@ -209,13 +226,14 @@ def unaccepted_domain_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _paths(schema: T.StructType, prefix: str = "") -> dict[str, str]:
-    """Column paths of a schema with their type names; struct fields are expanded."""
+    """Paths of the fields that are no structs, with their type names."""
     out: dict[str, str] = {}
     for f in schema.fields:
         path = prefix + f.name
-        out[path] = f.dataType.simpleString()
         if isinstance(f.dataType, T.StructType):
             out.update(_paths(f.dataType, path + "."))
+        else:
+            out[path] = f.dataType.simpleString()
     return out
 
 

@@ -34,11 +34,12 @@ BODY_SCHEMA = (
 RESPONSES_SQL = f"""
 SELECT response_id, search_id, run_at, page, fetched_at, http_status, b,
        CASE WHEN http_status <> 200 THEN 'http_status'
-            WHEN b IS NULL OR b._corrupt_record IS NOT NULL THEN 'unparseable' END AS reason
+            WHEN b IS NULL THEN 'unparseable' END AS reason
 FROM (
   SELECT response_id, search_id, run_at, page, fetched_at, http_status,
-         from_json(body, '{BODY_SCHEMA}',
-                   map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '_corrupt_record')) AS b
+         -- only text that is no JSON is set aside; a field of another type is NULL
+         CASE WHEN try_parse_json(body) IS NOT NULL THEN from_json(body, '{BODY_SCHEMA}',
+                   map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '_corrupt_record')) END AS b
   FROM (SELECT DISTINCT * FROM {{search_pages}})
 )
 """
@@ -289,8 +290,11 @@ def expire_unseen_listings(spark: SparkSession, base: str, now: dt.datetime | No
 PAGED_SQL = """
 WITH usable AS (
   SELECT r.*, coalesce(m.max_pages, {default_pages}) AS cap
-  FROM {search_responses} r LEFT JOIN {saved_searches} m ON r.search_id = m.search_id
-  WHERE r.reason IS NULL AND coalesce(size(r.b.hits.hits), 0) > 0
+  FROM (SELECT w.* FROM (      -- of several usable responses for a page the last one counts
+          SELECT max_by(struct(*), struct(fetched_at, response_id)) AS w FROM {search_responses}
+          WHERE reason IS NULL AND coalesce(size(b.hits.hits), 0) > 0
+          GROUP BY search_id, run_at, page)) r
+  LEFT JOIN {saved_searches} m ON r.search_id = m.search_id
 ),
 taken AS (
   SELECT * FROM (

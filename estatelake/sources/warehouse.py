@@ -1,7 +1,7 @@
 """Versioned Parquet tables on a shared file system.
 
 Spark cannot overwrite a path it is reading, so every write of a table goes to a new numbered
-snapshot folder ``<root>/<table>/v<NNNNNN>``; readers take the highest snapshot that carries
+snapshot folder ``<root>/<table>/v<number>``; readers take the highest snapshot that carries
 Spark's ``_SUCCESS`` marker.  A snapshot may also record the stream batch that produced it, so
 a replayed micro-batch can be recognised and skipped.  One writer per table is assumed.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.sources.tables import TableSpec
 
-_SNAPSHOT = re.compile(r"^v(\d{6})(?:-b(\d+))?$")
+_SNAPSHOT = re.compile(r"^v(\d{6,})(?:-b(\d+))?$")
 
 
 def _fs(spark: SparkSession, path: str):

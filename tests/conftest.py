@@ -10,6 +10,11 @@ import pytest
 from estatelake.session import build_session
 
 
+# Python workers import the library from the repository
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders (``TEST_DATA_DIR``)."""
     root = os.environ.get("TEST_DATA_DIR")
