@@ -36,7 +36,7 @@ SPACE = r"[^\S\x1c-\x1f]"      # white space as the tokenizer sees it
 CHUNK = re.compile(rf"{SPACE}*[\S\x1c-\x1f]+|{SPACE}+")
 SEVERAL_SPACES = re.compile(rf"{SPACE} ")
 TAIL = ".,;:!?#%*&$"          # marks that are tokens of their own after a letter
-KNOWN_CHUNKS = 800_000       # chunks whose ids a worker keeps at a time
+KNOWN_CHUNKS = 250_000        # chunks whose ids a worker keeps at a time, some 50 MB
 BLOCK_IDS = 1 << 16
 
 
