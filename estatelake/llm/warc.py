@@ -145,7 +145,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
                 records = list(page_records(record_id, uri, payload, refers_to, date))
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    (marked.repartition(files, "key").join(revisits, "key", "left")
+    (marked.repartition(files, "key").join(revisits.repartition(files, "key"), "key", "left")
      .select(name(F.col("key.page_id"), F.col("key.hash")).alias("record_id"), "uri", "payload", "refers_to")
      .mapInArrow(write, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", END).option("compression", "gzip").text(path))
