@@ -126,17 +126,18 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     is a response and the others refer to it.  A missing payload is an empty one.  Rows that
     repeat an id and its payload are written alike.  Record ids are ``urn:page:ID:SHA1``.
     """
+    name = lambda page, hash_: F.concat_ws(":", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("")), hash_)
     marked = (pages.select("page_id", "uri", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"))
-              .select(F.struct("page_id", F.sha1("payload").alias("hash")).alias("key"), "uri", "payload"))
-    brief = materialize(marked.select("key", F.length("payload").alias("bytes")), "payload-hashes")
+              .withColumn("hash", F.sha1("payload"))
+              .withColumn("record_id", name(F.col("page_id"), F.col("hash"))))
+    brief = materialize(marked.select("record_id", "page_id", "hash", F.length("payload").alias("bytes")), "payload-hashes")
     total = brief.agg(F.sum("bytes")).first()[0] or 0
     files = max(1, math.ceil(total / FILE_BYTES))
-    largest = (brief.where(F.col("bytes") >= least_revisit_bytes).groupBy(F.col("key.hash").alias("hash"))
-               .agg(F.max("key.page_id").alias("first")))
-    name = lambda page, hash_: F.concat_ws(":", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("")), hash_)
-    revisits = (brief.select("key").distinct().join(largest, F.col("key.hash") == F.col("hash"))
-                .where(~F.col("key.page_id").eqNullSafe(F.col("first")))
-                .select("key", name(F.col("first"), F.col("hash")).alias("refers_to")))
+    largest = (brief.where(F.col("bytes") >= least_revisit_bytes).groupBy("hash")
+               .agg(F.max("page_id").alias("first")))
+    revisits = (brief.select("record_id", "page_id", "hash").distinct().join(largest, "hash")
+                .where(~F.col("page_id").eqNullSafe(F.col("first")))
+                .select("record_id", name(F.col("first"), F.col("hash")).alias("refers_to")))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +146,10 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
                 records = list(page_records(record_id, uri, payload, refers_to, date))
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    (marked.repartition(files, "key").join(revisits.repartition(files, "key"), "key", "left")
-     .select(name(F.col("key.page_id"), F.col("key.hash")).alias("record_id"), "uri", "payload", "refers_to")
+    # a plain string as the key: both sides keep their partitioning, and payloads are shuffled once
+    (marked.select("record_id", "uri", "payload").repartition(files, "record_id")
+     .join(revisits.repartition(files, "record_id"), "record_id", "left")
+     .select("record_id", "uri", "payload", "refers_to")
      .mapInArrow(write, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", END).option("compression", "gzip").text(path))
 
