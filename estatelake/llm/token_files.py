@@ -35,7 +35,9 @@ SELECTORS = ((60, 1), (20, 3), (12, 5), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15
 SPACE = r"[^\S\x1c-\x1f]"      # white space as the tokenizer sees it
 CHUNK = re.compile(rf"{SPACE}*[\S\x1c-\x1f]+|{SPACE}+")
 SEVERAL_SPACES = re.compile(rf"{SPACE} ")
+ONE_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 TAIL = ".,;:!?#%*&$"          # marks that are tokens of their own after a letter
+LETTERS_END = "\u0530"        # before it: Latin, Greek and Cyrillic, whose letters no longer change
 KNOWN_CHUNKS = 250_000        # chunks whose ids a worker keeps at a time, some 50 MB
 BLOCK_IDS = 1 << 16
 
@@ -88,15 +90,23 @@ class ChunkIds(dict):
     """The ids of text chunks (little-endian unsigned 32-bit integers), found when first asked
     for.  ``before`` stands before every chunk that is asked for."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str = ""):
+    def __init__(self, tokenizer: Tokenizer, before: str = "", bare: ChunkIds | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.bare = tokenizer, before, self if bare is None else bare
+        as_bytes = lambda text: tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+        self.start = as_bytes(before) if before else ""
+        self.letters = {code: as_bytes(chr(code)) for code in range(ord(LETTERS_END)) if chr(code).isalpha()}
 
     def __missing__(self, chunk: str) -> bytes:
         stem = chunk.rstrip(TAIL)
-        if stem != chunk and stem and stem[-1].isalpha():
-            ids = self[stem] + array("I", self.tokenizer.encode(chunk[len(stem):], add_special_tokens=False).ids
-                                     ).tobytes()
+        if stem.isalpha() and (stem.isascii() or max(stem) < LETTERS_END):
+            if stem != chunk:
+                ids = self[stem] + self.bare[chunk[len(stem):]]
+            else:      # a single piece for the model, which is several times faster than the whole way
+                piece = self.start + (stem if stem.isascii() else stem.translate(self.letters))
+                ids = array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
+        elif line := ONE_LINE_END.search(chunk):
+            ids = self[chunk[:line.start()]] + self.bare["\n"] + self.bare[chunk[line.end():]]
         else:
             ids = array("I", self.tokenizer.encode(self.before + chunk, add_special_tokens=False).ids).tobytes()
         self[chunk] = ids
@@ -115,7 +125,8 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.chunks, self.after_space = ChunkIds(self.tokenizer), ChunkIds(self.tokenizer, " ")
+        self.chunks = ChunkIds(self.tokenizer)
+        self.after_space = ChunkIds(self.tokenizer, " ", self.chunks)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
