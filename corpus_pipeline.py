@@ -30,6 +30,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("hash"))
 
 
+def as_text(key: Column) -> Column:
+    """A document key as a string.  Joins on it keep the partitioning that later steps need, so
+    texts are shuffled once a stage."""
+    return F.concat_ws(":", F.coalesce(key["doc_id"].cast("string"), F.lit("")), key["hash"].cast("string"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic, by a model of the labelled ones."""
     model = fit_toxicity(docs, training_labels(read_table(spark, sf_dir, "labels"), "toxic"))
@@ -40,25 +46,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The document with the smallest id of each group of near-duplicates; repeated rows are one."""
     groups = near_duplicate_groups(docs.select(document_key().alias("doc_id"), "text"),
                                    words_per_shingle=3, radius=2)
-    first = groups.select(F.col("component_id").alias(KEY)).distinct()
-    return (docs.withColumn(KEY, document_key()).join(first, KEY, "left_semi")
+    first = groups.select(as_text(F.col("component_id")).alias(KEY)).distinct()
+    return (docs.withColumn(KEY, as_text(document_key())).join(first, KEY, "left_semi")
             .dropDuplicates([KEY]).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     found = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return (docs.withColumn(KEY, document_key()).join(found.select(F.col("key").alias(KEY)).distinct(), KEY, "left_anti")
-            .select(docs.columns))
+    hit = found.select(as_text(F.col("key")).alias(KEY)).distinct()
+    return docs.withColumn(KEY, as_text(document_key())).join(hit, KEY, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole number; one that it does
     not take goes."""
     sizes = docs.select(document_key().alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
-    times = (taken_words(sizes).where("taken > 0").groupBy(F.col("doc_id").alias(KEY))
+    times = (taken_words(sizes).where("taken > 0").groupBy(as_text(F.col("doc_id")).alias(KEY))
              .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias(VALUE)))
-    return (docs.withColumn(KEY, document_key()).join(times.where(F.col(VALUE) > 0), KEY)
+    return (docs.withColumn(KEY, as_text(document_key())).join(times.where(F.col(VALUE) > 0), KEY)
             .withColumn(VALUE, F.explode(F.sequence(F.lit(1), VALUE))).select(docs.columns))
 
 
