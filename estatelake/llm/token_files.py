@@ -19,6 +19,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ SELECTORS = ((60, 1), (20, 3), (12, 5), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15
 SPACE = r"[^\S\x1c-\x1f]"      # white space as the tokenizer sees it
 CHUNK = re.compile(rf"{SPACE}*[\S\x1c-\x1f]+|{SPACE}+")
 SEVERAL_SPACES = re.compile(rf"{SPACE} ")
+ID = attrgetter("id")
 ONE_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 TAIL = ".,;:!?#%*&$"          # marks that are tokens of their own after a letter
 LETTERS_END = "\u0530"        # before it: Latin, Greek and Cyrillic, whose letters no longer change
@@ -104,9 +106,10 @@ class ChunkIds(dict):
                 ids = self[stem] + self.bare[chunk[len(stem):]]
             else:      # a single piece for the model, which is several times faster than the whole way
                 piece = self.start + (stem if stem.isascii() else stem.translate(self.letters))
-                ids = array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
+                ids = array("I", map(ID, self.tokenizer.model.tokenize(piece))).tobytes()
         elif line := ONE_LINE_END.search(chunk):
-            ids = self[chunk[:line.start()]] + self.bare["\n"] + self.bare[chunk[line.end():]]
+            # such a pair of words hardly comes again, so it is not kept
+            return self[chunk[:line.start()]] + self.bare["\n"] + self.bare[chunk[line.end():]]
         else:
             ids = array("I", self.tokenizer.encode(self.before + chunk, add_special_tokens=False).ids).tobytes()
         self[chunk] = ids
@@ -118,7 +121,7 @@ class ChunkEncoder:
 
     A chunk is white space with what follows it up to the next white space.  The tokenizer
     splits texts there in any case, as it does between a letter and the marks that end a chunk,
-    so the ids of the parts are those of the text.
+    so the ids of the parts are those of the text.  A line end between two words parts them too.
     """
 
     def __init__(self, tokenizer_json: str):

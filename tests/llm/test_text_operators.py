@@ -120,6 +120,18 @@ def test_token_files_round_trip(spark, documents, tmp_path):
         at += len(ids)
 
 
+def test_chunks_are_encoded_as_the_whole_text_is():
+    tokenizer = token_files.tokenizer_text()
+    plain, encoder = token_files.Tokenizer.from_str(tokenizer), token_files.ChunkEncoder(tokenizer)
+    plain.encode_special_tokens = True
+    words = ["the", "Été", "straße,", "x.\ny", "a\n\nb", "\n", "", "don't", "'s", "it's.", "привет!", "日本語", "ʰa", "e\u0301t",
+             "42,", "a1", "...", "\tz", "q\r\nw", "\u00a0n", "\x1cs", "<|endoftext|>", "a.\n'll", "😀", "ªº", "b\n"]
+    rng = np.random.default_rng(8)
+    for n in (1, 2, 3, 40) * 100:
+        text = " ".join(rng.choice(words, n))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "u", "<p>x"), (2, None, "<p>x"), (3, "u v", None), (4, "w", "WARC/1.1\r\n\r\n" + "é" * 60_000)]
     path = str(tmp_path / "archives")
