@@ -23,14 +23,22 @@ from pyspark.sql import functions as F
 from estatelake.llm.common import read_table
 from estatelake.llm.labelled_pages import labelled_pages
 
-# comments, declarations, elements without page text, and tags
+# comments, declarations and tags
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(script|style|template|noscript|title|textarea|select|svg|math|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*+)>?""", re.S | re.I)
+# elements that hold no tags and no page text, and the end tag of each
+RAW_TEXT = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I)
+            for tag in ("script", "style", "title", "textarea", "iframe")}
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt "
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
+# drawings and formulas are part of the text around them; a start tag of a page's own blocks ends an unclosed one
+EMBEDDED = frozenset(("svg", "math"))
+BLOCKS = frozenset("address article aside blockquote body center dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 "
+                   "h6 header hr li main nav ol p pre section table ul".split())
+APART = frozenset("br mtd text tspan".split())          # white space parts their text from what is before
+UNSEEN = frozenset(("desc", "metadata"))                # notes in a drawing that are not shown
 # an open element that a new one of these tags ends
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -61,11 +69,15 @@ def parse_page(source: str) -> Page:
     page, parts, state = Page(), [], {"links": 0, "linked": 0}
     opened = [("", page.add(-1, "", "", None, 0.0))]
 
+    def shown() -> bool:
+        """Whether no open element is a template, save those that are shown in place."""
+        return not any(tag == "template" and "shadowrootmode" not in page.kind[node][1].lower() for tag, node in opened)
+
     def end_block() -> None:
         if parts:
             raw = "".join(parts)
             text = " ".join(html.unescape(raw).split())
-            if text:
+            if text and shown():
                 page.add(opened[-1][1], "", "", text, min(1.0, state["linked"] / len(raw)))
             parts.clear()
         state["linked"] = state["links"] = 0
@@ -75,21 +87,37 @@ def parse_page(source: str) -> Page:
         if state["links"]:
             state["linked"] += len(text)
 
-    at = 0
-    for match in MARKUP.finditer(source):
-        if match.start() > at:
+    at, embedded, unseen = 0, "", ""      # the open drawing or formula, and the open note in it
+    while match := MARKUP.search(source, at):
+        if match.start() > at and not unseen:
             put(source[at:match.start()])
         at = match.end()
-        tag = match[3]
-        if tag is None:
+        if match[2] is None:
             continue
-        tag = tag.lower()
-        if tag in INLINE:
-            if tag == "a":
-                state["links"] = 0 if match[2] else 1
-        elif tag == "br":
+        ends, tag, attributes = match[1], match[2].lower(), match[3]
+        if embedded and (any(tag == name for name, _ in opened) if ends else tag in BLOCKS):
+            embedded = unseen = ""
+        closed = (embedded or tag in EMBEDDED) and attributes.endswith("/")
+        if tag in RAW_TEXT:
+            if not ends and not closed:
+                end = RAW_TEXT[tag].search(source, at)
+                at = end.end() if end else len(source)
+        elif tag in APART and (embedded or tag == "br"):
             parts.append(" ")
-        elif match[2]:
+        elif tag in EMBEDDED:
+            if not embedded and not ends and not closed:
+                embedded = tag
+            elif ends and tag == embedded:
+                embedded = unseen = ""
+        elif embedded:
+            if ends and tag == unseen:
+                unseen = ""
+            elif tag in UNSEEN and not ends and not closed:
+                unseen = unseen or tag
+        elif tag in INLINE:
+            if tag == "a":
+                state["links"] = 0 if ends else 1
+        elif ends:
             end_block()
             for depth in range(len(opened) - 1, 0, -1):
                 if opened[depth][0] == tag:
@@ -102,8 +130,9 @@ def parse_page(source: str) -> Page:
             if tag == "tr" and opened[-1][0] == "tr":
                 opened.pop()
             if tag not in VOID:
-                opened.append((tag, page.add(opened[-1][1], tag, match[4], None, 0.0)))
-    put(source[at:])
+                opened.append((tag, page.add(opened[-1][1], tag, attributes, None, 0.0)))
+    if not unseen:
+        put(source[at:])
     end_block()
     return page
 

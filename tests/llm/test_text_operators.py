@@ -157,6 +157,24 @@ def test_main_text_of_unseen_pages():
     assert model.main_text(page) == "A & B\nSome text here."
 
 
+@pytest.mark.parametrize("inner, text", [
+    ("One <svg viewBox='0 0 1 1'/> two.", "One two."),
+    ("One <math/> two.", "One two."),
+    ("One <svg><title/><desc>Made by hand</desc><path d='M0'/><text>label</text></svg> two.", "One label two."),
+    ("One <svg><g> two.</p><p>Three.", "One two.\nThree."),
+    ("One <svg><desc>two.</p><p>Three.", "One\nThree."),
+    ("<svg-icon name=x></svg-icon>One two.", "One two."),
+    ("<title-bar>One</title-bar> two.", "One\ntwo."),
+    ("So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.", "So x=2 holds."),
+    ("<script>if (a</b) '<p>'</script >One<style>p {}</style> two.", "One two."),
+    ("One<template><p>{{name}}</p></template>", "One"),
+    ("One <!--> two.", "One two."),
+])
+def test_text_after_embedded_elements_is_kept(inner, text):
+    page = html_text.parse_page(f"<article><p>{inner}</p><p>The end.</p></article>")
+    assert "\n".join(t for t in page.text if t is not None) == f"{text}\nThe end."
+
+
 @pytest.mark.parametrize("operator, column", [(toxicity.toxic_documents, "toxic"), (quality.document_quality, "quality")])
 def test_held_out_accuracy(spark, sf01, operator, column):
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet")).select("doc_id", column)
