@@ -127,7 +127,6 @@ class ChunkEncoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.chunks = ChunkIds(self.tokenizer)
         self.after_space = ChunkIds(self.tokenizer, " ", self.chunks)
 

@@ -123,7 +123,6 @@ def test_token_files_round_trip(spark, documents, tmp_path):
 def test_chunks_are_encoded_as_the_whole_text_is():
     tokenizer = token_files.tokenizer_text()
     plain, encoder = token_files.Tokenizer.from_str(tokenizer), token_files.ChunkEncoder(tokenizer)
-    plain.encode_special_tokens = True
     words = ["the", "Été", "straße,", "x.\ny", "a\n\nb", "\n", "", "don't", "'s", "it's.", "привет!", "日本語", "ʰa", "e\u0301t",
              "42,", "a1", "...", "\tz", "q\r\nw", "\u00a0n", "\x1cs", "<|endoftext|>", "a.\n'll", "😀", "ªº", "b\n"]
     rng = np.random.default_rng(8)
