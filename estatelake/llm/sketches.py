@@ -17,7 +17,7 @@ from estatelake.llm.common import read_table
 from estatelake.operators.stats import materialize, ordered_cumsum
 
 SHINGLE_WORDS = 5
-KEPT = 8                      # one of so many hashes is kept
+KEPT = 2                      # one of so many hashes is kept, 2 at least; fewer hashes would say little about short texts
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, kept: int = KEPT) -> Column:
@@ -33,7 +33,7 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, kept: int = KEPT) -
         lambda i: F.xxhash64(F.slice(w, i, n)))).otherwise(F.array().cast("array<bigint>")))
     below = F.transform(hashes, lambda all_: F.struct(
         F.array_min(all_).alias("least"),
-        F.filter(all_, lambda h: (h >= 0) & (h < (1 << 64) // kept)).alias("low")))[0]
+        F.filter(all_, lambda h: (h >= 0) & (h <= (1 << 64) // kept - 1)).alias("low")))[0]
     return F.transform(F.array(below), lambda b: F.when(
         (F.size(b["low"]) > 0) | b["least"].isNull(), F.array_sort(F.array_distinct(b["low"]))
     ).otherwise(F.array(b["least"])))[0]

@@ -106,6 +106,18 @@ def test_sketches_of_equal_texts_are_equal(documents):
     assert follow[1].next_start == follow[0].text[:len(follow[1].text) // 2]
 
 
+def test_likeness_of_short_texts(spark):
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + sketches.SHINGLE_WORDS]) for i in range(len(words) - sketches.SHINGLE_WORDS + 1)}
+
+    texts = [(a := prose(i, 40), " ".join(a.split()[:25]) + " " + prose(1000 + i, 15)) for i in range(300)]
+    rows = spark.createDataFrame(texts, "a string, b string").select(
+        "a", "b", sketches.resemblance(sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))).alias("found")).collect()
+    off = [abs(r.found - len(shingles(r.a) & shingles(r.b)) / len(shingles(r.a) | shingles(r.b))) for r in rows]
+    assert np.mean(off) < 0.1 and all(r.found > 0 for r in rows)
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path, tokenizer = str(tmp_path / "tokens"), token_files.tokenizer_text()
     token_files.write_token_files(documents, path, tokenizer)
