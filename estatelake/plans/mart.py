@@ -111,9 +111,11 @@ def refresh_rating_sample(spark: SparkSession, base: str, size: int = 100) -> Da
           ORDER BY md5(global_id), global_id LIMIT 50),
         room AS (SELECT greatest(0, {int(size)} - count(*)) AS n FROM previous),
         candidates AS (
-          SELECT m.global_id, row_number() OVER (ORDER BY md5(m.global_id), m.global_id) AS r
-          FROM (SELECT DISTINCT global_id FROM {{listings_mart}} WHERE global_id IS NOT NULL) m
-          LEFT ANTI JOIN previous p ON m.global_id = p.global_id)
+          SELECT global_id, row_number() OVER (ORDER BY md5(global_id), global_id) AS r
+          FROM (SELECT m.global_id
+                FROM (SELECT DISTINCT global_id FROM {{listings_mart}} WHERE global_id IS NOT NULL) m
+                LEFT ANTI JOIN previous p ON m.global_id = p.global_id
+                ORDER BY md5(m.global_id), m.global_id LIMIT {int(size)}))
         SELECT global_id FROM previous
         UNION ALL
         SELECT global_id FROM candidates WHERE r <= (SELECT n FROM room)""")

@@ -11,7 +11,7 @@ import numpy as np
 
 from estatelake.operators.gaps import gap_sessions
 from estatelake.operators.stats import exact_median, ordered_cumsum, running_max_before
-from estatelake.plans import matching, texts
+from estatelake.plans import mart, matching, texts
 from estatelake.sources.catalog import Catalog
 
 
@@ -167,3 +167,8 @@ def test_near_duplicates_on_built_texts(spark):
     got = {(r["id_a"], r["id_b"]): round(r["similarity"], 6)
            for r in texts.near_duplicate_pairs(shingled).collect()}
     assert got == {("a", "c"): 1.0, ("a", "b"): round(55 / 57, 6), ("b", "c"): round(55 / 57, 6)}
+
+
+def test_rating_sample_numbers_only_as_many_listings_as_it_holds(spark, sf001):
+    plan = mart.refresh_rating_sample(spark, sf001, size=70)._jdf.queryExecution().optimizedPlan().toString()
+    assert "GlobalLimit 70" in plan[plan.index("Window"):]
