@@ -96,8 +96,8 @@ def detail_upsert_sql(source: str, fields: list[str] = BRIEF_FIELDS) -> str:
         source=source)
 
 
-# The stored record of a detail row, made from the row after the upsert has chosen it.
-RAW_JSON = ("to_json(named_struct(" + ", ".join(f"'{c}', {c}" for c in DETAIL_FIELDS)
+# The stored record of a detail row with all flat fields, made from the row after the upsert has chosen it.
+RAW_JSON = ("to_json(named_struct(" + ", ".join(f"'{c}', {c}" for c in FLAT_COLUMNS)
             + "), map('ignoreNullFields', 'false')) AS raw_json")
 DETAIL_COLUMNS = ", ".join([*DETAIL_FIELDS, RAW_JSON, "ingested_at", "last_fetched_at"])
 
@@ -114,7 +114,7 @@ def _detail_upsert(cat: Catalog) -> str:
 
 @derived("detail_upsert_full")
 def _detail_upsert_full(cat: Catalog) -> str:
-    return detail_upsert_sql(cat.view("detail_fetches"), DETAIL_FIELDS)
+    return detail_upsert_sql(cat.view("detail_fetches"), FLAT_COLUMNS)
 
 
 def detail_table_sql(cat: Catalog, now: dt.datetime | None = None, upsert: str = "detail_upsert") -> str:

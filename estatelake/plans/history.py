@@ -129,7 +129,7 @@ def price_history_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 def asking_price_changes(spark: SparkSession, base: str) -> DataFrame:
     """Every change of asking price per listing in calendar order, with the change and its
-    percentage."""
+    percentage (NULL after a price of 0)."""
     cat = Catalog(spark, base)
     tl = timeline(cat)
     rows = tl.where(f"source = '{PORTAL_SOURCE}' AND status = '{ASKING_STATUS}' "
@@ -137,7 +137,7 @@ def asking_price_changes(spark: SparkSession, base: str) -> DataFrame:
     paired = with_previous(rows, ["global_id"], ["event_date", "-price", "seq"], ["price"])
     return paired.selectExpr(
         "global_id", "event_date", "prev_price AS previous_price", "price",
-        "price - prev_price AS change", "100.0D * (price - prev_price) / prev_price AS change_pct"
+        "price - prev_price AS change", "try_divide(100.0D * (price - prev_price), prev_price) AS change_pct"
     ).where("prev_price IS NOT NULL AND price <> prev_price")
 
 

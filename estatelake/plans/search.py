@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators.gaps import gap_sessions
 from estatelake.sources.catalog import Catalog, derived, ts_literal
+from estatelake.sources.tables import SPECS
 
 # Declared schema of a search response body.
 HIT_SOURCE = (
@@ -189,31 +190,34 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM hits)
 # Default time of the search jobs: the newest stored response.
 SEARCH_NOW = "(SELECT max(fetched_at) FROM {search_pages})"
 
-# The search table before expiry: the last hit of each listing by fetch time, response, position.
-SEARCH_UPSERT_SQL = """
-SELECT w.* FROM (
-  SELECT max_by(named_struct(
-           'global_id', global_id, 'title', title, 'city', city, 'postcode', postal_code,
+# The row of the search table that a hit makes, without and with the hit as JSON text.  Most jobs
+# read no JSON, and Spark does not prune a field of a struct that ``max_by`` carries.
+SEARCH_ROW = """'global_id', global_id, 'title', title, 'city', city, 'postcode', postal_code,
            'province', province, 'neighbourhood', neighbourhood, 'price', price,
            'living_area', living_area, 'plot_area', CAST(NULL AS INT), 'bedrooms', bedrooms,
            'rooms', rooms, 'energy_label', energy_label, 'object_type', object_type,
            'offering_type', offering_type, 'construction_type', construction_type,
            'publish_date', publish_date, 'broker_id', coalesce(agent_id, ''),
-           'broker_name', agent_name, 'raw_json', raw_json, 'ingested_at', fetched_at,
-           'last_seen_at', fetched_at),
-         struct(fetched_at, response_id, pos)) AS w
-  FROM (SELECT *, CAST(listing_id AS STRING) AS global_id FROM {search_hits}
-        WHERE listing_id IS NOT NULL)
-  GROUP BY global_id
-)
+           'broker_name', agent_name, 'ingested_at', fetched_at, 'last_seen_at', fetched_at"""
+SEARCH_ROW_FULL = SEARCH_ROW + ", 'raw_json', raw_json"
+
+# The hits that count for the search table.
+KEYED_HITS = "(SELECT *, CAST(listing_id AS STRING) AS global_id FROM {search_hits} WHERE listing_id IS NOT NULL)"
+
+# The search table before expiry: the last hit of each listing by fetch time, response, position.
+SEARCH_UPSERT_SQL = f"""
+SELECT w.* FROM (
+  SELECT max_by(named_struct({{row}}), struct(fetched_at, response_id, pos)) AS w
+  FROM {KEYED_HITS} GROUP BY global_id)
 """
 
-SEARCH_TABLE_SQL = """
-SELECT global_id, title, city, postcode, province, neighbourhood, price, living_area, plot_area,
-       bedrooms, rooms, energy_label, object_type, offering_type, construction_type,
-       publish_date, broker_id, broker_name, raw_json, ingested_at, last_seen_at,
-       NOT (last_seen_at < {now} - INTERVAL 7 DAYS) AS is_active
-FROM {search_upsert}
+SEARCH_COLUMNS = ("global_id, title, city, postcode, province, neighbourhood, price, living_area, plot_area, "
+                  "bedrooms, rooms, energy_label, object_type, offering_type, construction_type, "
+                  "publish_date, broker_id, broker_name, ingested_at, last_seen_at")
+
+SEARCH_TABLE_SQL = f"""
+SELECT {SEARCH_COLUMNS}, NOT (last_seen_at < {{now}} - INTERVAL 7 DAYS) AS is_active
+FROM {{search_upsert}}
 """
 
 
@@ -229,7 +233,12 @@ def _hits(cat: Catalog) -> str:
 
 @derived("search_upsert")
 def _upsert(cat: Catalog) -> str:
-    return SEARCH_UPSERT_SQL
+    return cat.render(SEARCH_UPSERT_SQL, row=SEARCH_ROW)
+
+
+@derived("search_upsert_full")
+def _upsert_full(cat: Catalog) -> str:
+    return cat.render(SEARCH_UPSERT_SQL, row=SEARCH_ROW_FULL)
 
 
 @derived("search_table")
@@ -265,7 +274,10 @@ def search_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def ingest_search_results(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
     """Replay stored responses into the search table by keyed upsert, then expire at ``now``."""
     cat = Catalog(spark, base)
-    return cat.sql(f"SELECT * FROM {search_table_sql(cat, now)}")
+    return cat.sql(f"""
+        SELECT {', '.join(SPECS['search_results'].columns[:-1])},
+               NOT (last_seen_at < {now_sql(cat, now)} - INTERVAL 7 DAYS) AS is_active
+        FROM {{search_upsert_full}}""")
 
 
 def search_ingest_counts(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:

@@ -59,6 +59,9 @@ RAW_SCHEMAS: dict[str, str] = {
         "end_time timestamp, params map<string, string>, metrics map<string, double>, "
         "model_uri string"
     ),
+    "predictions": (
+        "score_id bigint, global_id string, predicted_elo double, run_id string, scored_at timestamp"
+    ),
     "check_results": (
         "result_id bigint, invocation_id string, check_id string, table_name string, "
         "column_name string, check_type string, status string, failures bigint, "
@@ -107,7 +110,10 @@ LISTINGS_MART = (
     "photo_count int, views int, saves int, status string, publication_date string, "
     "ingested_at timestamp, price_per_sqm bigint"
 )
-PREDICTIONS = "global_id string, predicted_elo double, run_id string, scored_at timestamp"
+PREDICTIONS = "global_id string, predicted_elo double, run_id string, scored_at timestamp, score_id bigint"
+REJECTED_PREDICTIONS = f"{PREDICTIONS}, broken string"
+SCORING_BATCHES = ("scored_at timestamp, run_id string, scored bigint, first_scored bigint, elo_mean double, "
+                   "elo_std double")
 NOTIFIED = "global_id string, notified_at timestamp"
 SAMPLE = "global_id string"
 
@@ -149,7 +155,12 @@ SPECS: dict[str, TableSpec] = {
     "price_history": TableSpec("price_history", PRICE_HISTORY,
                                ("global_id", "date", "source", "status"), ("global_id",)),
     "listings_mart": TableSpec("listings_mart", LISTINGS_MART, ("global_id",), ("global_id",)),
-    "predictions": TableSpec("predictions", PREDICTIONS, ("global_id",), ("global_id",)),
+    "predictions": TableSpec("predictions", PREDICTIONS, ("global_id",),
+                             ("global_id", "predicted_elo", "run_id", "scored_at")),
+    "rejected_predictions": TableSpec("rejected_predictions", REJECTED_PREDICTIONS),
+    "scoring_batches": TableSpec("scoring_batches", SCORING_BATCHES, ("scored_at", "run_id")),
+    "model_runs": TableSpec("model_runs", RAW_SCHEMAS["model_runs"] + ", importances map<string, bigint>",
+                            ("run_id",), ("run_id", "experiment", "status")),
     "notified": TableSpec("notified", NOTIFIED, ("global_id",), ("global_id",)),
     "sample_listings": TableSpec("sample_listings", SAMPLE, ("global_id",), ("global_id",)),
     "comparisons": TableSpec("comparisons", RAW_SCHEMAS["comparisons"], ("id",),
