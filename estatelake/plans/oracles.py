@@ -4,7 +4,7 @@ Each statement reads the raw tables as views named after them and returns the sa
 the Spark query of the same name; the tests run both and compare the rows.
 """
 
-from estatelake.plans import details, history, model, predictions, quality, ratings, search, worklists
+from estatelake.plans import builds, details, history, model, predictions, quality, ratings, search, worklists
 from estatelake.streaming import jobs
 
 ORACLES = {
@@ -37,6 +37,7 @@ ORACLES = {
     "detail_worklist": worklists.DETAIL_WORKLIST_DUCKDB,
     "history_worklist": worklists.HISTORY_WORKLIST_DUCKDB,
     "stream_search_sessions": jobs.SEARCH_SESSIONS_DUCKDB,
+    "blocked_table_refreshes": builds.BLOCKED_DUCKDB,
     "upsert_predictions": predictions.LATEST_PREDICTIONS_DUCKDB,
     "scoring_batch_summary": predictions.SCORING_BATCHES_DUCKDB,
     "check_source_freshness": quality.FRESHNESS_DUCKDB,

@@ -48,6 +48,10 @@ class Store:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({columns}) USING parquet "
                            f"LOCATION '{run_dir(self.spark, spec.name)}'")
 
+    def required(self, table: str) -> tuple[str, ...]:
+        """The columns that no row of a table may lack."""
+        return SPECS[table].not_null
+
     def read(self, table: str) -> DataFrame:
         """The table as it stands, empty when it was never written; later writes do not show in it."""
         self.ensure(SPECS[table])

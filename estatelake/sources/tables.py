@@ -158,6 +158,9 @@ SPECS: dict[str, TableSpec] = {
     "predictions": TableSpec("predictions", PREDICTIONS, ("global_id",),
                              ("global_id", "predicted_elo", "run_id", "scored_at")),
     "rejected_predictions": TableSpec("rejected_predictions", REJECTED_PREDICTIONS),
+    "rejected_listings": TableSpec("rejected_listings",
+                                   "global_id string, fetch_id bigint, broken string, day date", ("fetch_id",)),
+    "check_results": TableSpec("check_results", RAW_SCHEMAS["check_results"]),
     "scoring_batches": TableSpec("scoring_batches", SCORING_BATCHES, ("scored_at", "run_id")),
     "model_runs": TableSpec("model_runs", RAW_SCHEMAS["model_runs"] + ", importances map<string, bigint>",
                             ("run_id",), ("run_id", "experiment", "status")),

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from estatelake.plans import (details, history, model, oracles, predictions, quality, ratings, search,
-                              worklists)
+from estatelake.plans import (builds, details, history, model, oracles, predictions, quality, ratings,
+                              search, worklists)
 from estatelake.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -40,6 +40,7 @@ QUERIES = {
     "detail_worklist": worklists.detail_worklist,
     "history_worklist": worklists.history_worklist,
     "stream_search_sessions": jobs.stream_search_sessions,
+    "blocked_table_refreshes": builds.blocked_table_refreshes,
     "upsert_predictions": predictions.upsert_predictions,
     "scoring_batch_summary": predictions.scoring_batch_summary,
     "check_source_freshness": quality.check_source_freshness,
