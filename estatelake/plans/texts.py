@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelake.operators.stats import materialize
 from estatelake.plans.details import latest_fetch_sql
 from estatelake.sources.catalog import Catalog
 
@@ -95,4 +96,5 @@ def near_duplicate_pairs(shingled: DataFrame, threshold: float = THRESHOLD) -> D
 
 def near_duplicate_descriptions(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of different listings whose latest descriptions are near copies."""
-    return near_duplicate_pairs(shingle_sets(spark, base))
+    # the shingles are read several times, and from a written table Spark plans the joins fast
+    return near_duplicate_pairs(materialize(shingle_sets(spark, base), "shingles"))

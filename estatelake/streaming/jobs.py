@@ -205,8 +205,9 @@ def alert_once_stream(predictions: DataFrame, mart: DataFrame, search: DataFrame
                       send: Callable[[str], None], min_elo: float = alerts.MIN_ELO,
                       now: dt.datetime | None = None) -> DataFrame:
     """For every batch of arriving predictions: select candidates against the ledger as it
-    stands, send their payloads in order, then write the ledger with them added.  A replayed
-    batch finds its listings already in the ledger and sends nothing new for them."""
+    stands, send their payloads in order, then write the ledger with them added.  When a payload
+    cannot be sent, the ledger of those before is written and the stream fails; started again, it
+    replays the batch, finds these listings in the ledger and goes on with the rest."""
     spark = predictions.sparkSession
     wh = Warehouse(spark, f"{state_dir}/tables")
     # The mart and search snapshots every batch joins against are written once when the stream
@@ -219,7 +220,11 @@ def alert_once_stream(predictions: DataFrame, mart: DataFrame, search: DataFrame
         rows = alerts.candidate_rows(batch, mart, search, ledger, min_elo)
         payloads = alerts.render_payloads(rows, min_elo)
         at = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        return alerts.deliver(payloads, ledger, send, at)
+        try:
+            return alerts.deliver(payloads, ledger, send, at)
+        except alerts.DeliveryFailed as failure:
+            wh.write("notified", failure.ledger)
+            raise
 
     run_available(predictions, apply_once(wh, "notified", merge), f"{state_dir}/checkpoints/alerts")
     return _read(wh, "notified", LEDGER).selectExpr("global_id", "TRUE AS alerted")

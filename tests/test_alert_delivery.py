@@ -4,6 +4,7 @@ the payloads that were sent, and a listing already alerted keeps its first time.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -60,3 +61,28 @@ def test_first_send_failing_adds_nothing(spark):
     with pytest.raises(DeliveryFailed) as failure:
         deliver(_payloads(spark), _ledger(spark), send, NOW)
     assert _as_dict(failure.value.ledger) == {"old": EARLIER, "kept": EARLIER}
+
+
+def test_a_stream_goes_on_after_the_last_payload_sent(spark, sf001, tmp_path):
+    from estatelake.plans.mart import build_listings_mart
+    from estatelake.plans.search import ingest_search_results
+    from estatelake.streaming.jobs import alert_once_stream
+
+    mart = build_listings_mart(spark, sf001)
+    scores = mart.selectExpr("global_id", "1700.0D AS predicted_elo")
+    scores.write.parquet(str(tmp_path / "scores"))
+    stream = spark.readStream.schema(scores.schema).parquet(str(tmp_path / "scores"))
+    sent, state = [], str(tmp_path / "state")
+
+    def send(payload):
+        if len(sent) == 2 and not broken:
+            broken.append(payload)
+            raise OSError("receiver unavailable")
+        sent.extend(embed["url"] for embed in json.loads(payload)["embeds"][:1])
+
+    broken = []
+    with pytest.raises(Exception, match="receiver unavailable"):
+        alert_once_stream(stream, mart, ingest_search_results(spark, sf001), state, send)
+    alerted = alert_once_stream(stream, mart, ingest_search_results(spark, sf001), state, send)
+    assert alerted.count() == mart.count() > 20
+    assert len(sent) == -(-mart.count() // 10) == len(set(sent))
