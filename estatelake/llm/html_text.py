@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -67,17 +68,22 @@ def parse_page(source: str) -> Page:
     """Block elements and text blocks of a page; inline elements are part of their text.  White
     space in a block is one space, and character references are decoded."""
     page, parts, state = Page(), [], {"links": 0, "linked": 0}
-    opened = [("", page.add(-1, "", "", None, 0.0))]
+    # tag and node of each open element, and whether its text is hidden: that of a template is, save
+    # where it is shown in place
+    opened = [("", page.add(-1, "", "", None, 0.0), False)]
+    depth = Counter()                     # open elements by tag
 
-    def shown() -> bool:
-        """Whether no open element is a template, save those that are shown in place."""
-        return not any(tag == "template" and "shadowrootmode" not in page.kind[node][1].lower() for tag, node in opened)
+    def close() -> str:
+        """Close the innermost element and return its tag."""
+        tag = opened.pop()[0]
+        depth[tag] -= 1
+        return tag
 
     def end_block() -> None:
         if parts:
             raw = "".join(parts)
             text = " ".join(html.unescape(raw).split())
-            if text and shown():
+            if text and not opened[-1][2]:
                 page.add(opened[-1][1], "", "", text, min(1.0, state["linked"] / len(raw)))
             parts.clear()
         state["linked"] = state["links"] = 0
@@ -95,7 +101,7 @@ def parse_page(source: str) -> Page:
         if match[2] is None:
             continue
         ends, tag, attributes = match[1], match[2].lower(), match[3]
-        if embedded and (any(tag == name for name, _ in opened) if ends else tag in BLOCKS):
+        if embedded and (depth[tag] if ends else tag in BLOCKS):
             embedded = unseen = ""
         closed = (embedded or tag in EMBEDDED) and attributes.endswith("/")
         if tag in RAW_TEXT:
@@ -119,18 +125,20 @@ def parse_page(source: str) -> Page:
                 state["links"] = 0 if ends else 1
         elif ends:
             end_block()
-            for depth in range(len(opened) - 1, 0, -1):
-                if opened[depth][0] == tag:
-                    del opened[depth:]
+            while depth[tag]:
+                name = close()
+                if name == tag:
                     break
         else:
             end_block()
             if opened[-1][0] == "p" or opened[-1][0] in ENDS.get(tag, ()):
-                opened.pop()
+                close()
             if tag == "tr" and opened[-1][0] == "tr":
-                opened.pop()
+                close()
             if tag not in VOID:
-                opened.append((tag, page.add(opened[-1][1], tag, attributes, None, 0.0)))
+                hidden = opened[-1][2] or (tag == "template" and "shadowrootmode" not in attributes.lower())
+                opened.append((tag, page.add(opened[-1][1], tag, attributes, None, 0.0), hidden))
+                depth[tag] += 1
     if not unseen:
         put(source[at:])
     end_block()

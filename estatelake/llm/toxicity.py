@@ -36,6 +36,7 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine i
 NEAR = 5                      # words between an insult and a second-person word
 WORD = re.compile(r"[^\W_]+")
 MASK = re.compile(r"[@$*#0-9!|+]+(?=[^\W\d_])")
+WHITE = re.compile(r"\s")
 UNMASK = str.maketrans({"@": "a", "4": "a", "3": "e", "1": "i", "!": "i", "|": "i", "0": "o", "$": "s",
                         "5": "s", "7": "t", "+": "t"})
 # columns that stand beside those of the caller for a while
@@ -45,11 +46,14 @@ SCORE, FEATURES, RAW, CLASS, MARGIN = (f"__toxicity_{name}" for name in ("score"
 def disguised(text: str, words: list[str]) -> list[str]:
     """Words of a lower-cased text as they read once unmasked: letters with digits or symbols
     between them (``id10t``) and four or more single letters in a row (``i d i o t``)."""
-    found = []
+    found, end = [], 0
     for mask in MASK.finditer(text):
-        if mask.start() and text[mask.start() - 1].isalpha():
-            begin = max(text.rfind(" ", 0, mask.start()), text.rfind("\n", 0, mask.start())) + 1
-            found.append("".join(WORD.findall(text[begin:mask.end() + 20].split(None, 1)[0].translate(UNMASK))))
+        at = mask.start()
+        if at > end and text[at - 1].isalpha():          # each token is taken once, however long it is
+            begin = max(end, 1 + max(text.rfind(white, end, at) for white in " \n\t"))
+            white = WHITE.search(text, mask.end())
+            end = white.start() if white else len(text)
+            found.append("".join(WORD.findall(text[begin:end].translate(UNMASK))))
     single = [i for i, word in enumerate(words) if len(word) == 1]
     for at in range(len(single) - 3):
         if single[at + 3] - single[at] == 3 and (at == 0 or single[at - 1] != single[at] - 1):

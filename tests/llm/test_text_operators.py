@@ -3,7 +3,9 @@ include missing, empty, repeated and very short texts and columns with clashing
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -118,6 +120,32 @@ def test_likeness_of_short_texts(spark):
     assert np.mean(off) < 0.1 and all(r.found > 0 for r in rows)
 
 
+def test_edited_texts_and_likeness(spark, tmp_path):
+    """The whole job against plain Python: the next document, the edited text and both likenesses."""
+    texts = {1: prose(1, 60), 2: prose(1, 60), 3: None, 5: prose(2, 90) + " é€😀", 9: "one", 12: prose(3, 41)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in sketches.document_fingerprints(spark, str(tmp_path)).collect()}
+    ids = sorted(texts, reverse=True)
+    for doc, following in zip(ids, ids[1:] + ids[:1]):
+        text, half = texts[doc] or "", len(texts[doc] or "") // 2
+        edited = text[:len(text) - half] + (texts[following] or "")[:half]
+        assert (rows[doc].n_chars, rows[doc].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        hashes, other = ({f[i:i + 16] for i in range(0, len(f), 16)}
+                         for f in (rows[doc].fingerprint, rows[following].fingerprint))
+        assert rows[doc].near_next == (len(hashes & other) / len(hashes | other) if hashes | other else 1)
+    assert rows[2].near_next == 1 and rows[2].fingerprint == rows[1].fingerprint
+
+
+def test_long_tokens_and_deep_pages_take_linear_time():
+    mixed = "".join(np.random.default_rng(6).choice(list("abc123+"), 1_000_000))
+    started = time.perf_counter()
+    assert toxicity.disguised(f"x id10t\t{mixed} m0ron", [])[::2] == ["idiot", "moron"]
+    assert len(toxicity.text_features(mixed, {})) == 14
+    page = html_text.parse_page("<div>a" * 50_000 + "</section>" * 50_000 + "</div>b" * 50_000)
+    assert sum(text is not None for text in page.text) == 100_000
+    assert time.perf_counter() - started < 60              # quadratic work takes far longer
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path, tokenizer = str(tmp_path / "tokens"), token_files.tokenizer_text()
     token_files.write_token_files(documents, path, tokenizer)
