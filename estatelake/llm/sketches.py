@@ -54,18 +54,23 @@ def resemblance(a: Column, b: Column) -> Column:
     return F.when(both > 0, common / both).otherwise(F.lit(1.0))
 
 
+def short_sketch(hashes: Column) -> Column:
+    """The upper half of each hash, which is enough to compare two texts and half as much to shuffle."""
+    return F.array_distinct(F.transform(hashes, lambda h: F.shiftright(h, 32).cast("int")))
+
+
 def sketch_text(hashes: Column) -> Column:
     """A sketch as a string: 16 hex digits for each hash."""
     return F.concat_ws("", F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")))
 
 
 def with_next(documents: DataFrame) -> DataFrame:
-    """Each document (``doc_id, text``) with the sketch and the beginning of the one after it.
+    """Each document (``doc_id, text``) with the short sketch and the beginning of the one after it.
 
     The next document is the one with the next smaller id; after the smallest comes the largest.
     Rows with one id follow each other by a hash of their texts, and a missing id is the smallest;
     repeated rows are one document with several rows.  Returns ``doc_id, n_chars, text,
-    next_start`` (as many characters as half of ``text``) and ``next_sketch``.
+    next_start`` (as many characters as half of ``text``) and ``next_sketch`` (a short one).
 
     Only ids, hashes and lengths are put in order.  Whole texts are shuffled once; the part that
     the neighbour needs follows them.
@@ -81,7 +86,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     pairs = ranks.join(takers, "rank").select("key", "taker", "half")
     given = (marked.join(pairs, "key")
              .select(F.col("taker").alias("key"), F.left("text", "half").alias("next_start"),
-                     sketch(F.col("text")).alias("next_sketch"))
+                     short_sketch(sketch(F.col("text"))).alias("next_sketch"))
              .dropDuplicates(["key"]))
     return marked.join(given, "key").select(
         F.col("key.doc_id").alias("doc_id"), F.char_length("text").alias("n_chars"), "text", "next_start",
@@ -104,5 +109,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     own, other, following = F.col("own"), F.col("other"), F.col("next_sketch")
     return sketches.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
                            sketch_text(own).alias("fingerprint"), sketch_text(other).alias("edited_fingerprint"),
-                           resemblance(own, other).alias("near_edited"), resemblance(own, following).alias("near_next"),
+                           resemblance(own, other).alias("near_edited"), resemblance(short_sketch(own), following).alias("near_next"),
                            containment(own, other).alias("edited_containment"))
