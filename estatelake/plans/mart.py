@@ -10,7 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from estatelake.operators.mutations import SchemaDrift, incremental_merge, schema_differences
 from estatelake.operators.stats import count_values, exact_median, materialize, median_of_counts
@@ -132,6 +133,20 @@ def price_per_sqm_by_city_month(spark: SparkSession, base: str) -> DataFrame:
     return grouped_stats(rows, ["city", "month"], "price_per_sqm", "listings", "median_ppsqm", "mean_ppsqm")
 
 
+def price_per_sqm_by_postcode_area(spark: SparkSession, base: str) -> DataFrame:
+    """Exact median and mean price per m² of bought listings by four-digit postcode area and quarter of
+    publication, which shows local markets that a city's figures hide.  Rows without a valid postcode
+    or month are left out."""
+    rows = Catalog(spark, base).sql("""
+        SELECT left(regexp_replace(postcode, '(?U)\\\\s', ''), 4) AS postcode_area,
+               concat(left(publication_date, 4), '-Q',
+                      CAST(ceil(CAST(substring(publication_date, 6, 2) AS INT) / 3) AS STRING)) AS quarter, price_per_sqm
+        FROM {listings_mart}
+        WHERE price_per_sqm IS NOT NULL AND offering_type = 'buy'
+          AND left(publication_date, 7) RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])$'""").where("postcode_area RLIKE '^[0-9]{4}$'")
+    return grouped_stats(rows, ["postcode_area", "quarter"], "price_per_sqm", "listings", "median_ppsqm", "mean_ppsqm")
+
+
 def grouped_stats(rows: DataFrame, keys: list[str], value: str, count_name: str,
                   median_name: str, mean_name: str) -> DataFrame:
     """Per group: number of non-NULL values, their exact median and mean.
@@ -200,6 +215,27 @@ def days_on_market(spark: SparkSession, base: str) -> DataFrame:
     return cat.sql(f"SELECT * FROM {outcomes_sql(cat)}")
 
 
+def unsold_share_by_days(spark: SparkSession, base: str) -> DataFrame:
+    """Per city and day after publication on which homes were sold: homes observed that long, sales, and
+    the share still unsold.
+
+    Homes that are still for sale count as long as they were seen, so the share is not biased towards
+    quick sales (the product-limit estimate).
+    """
+    cat = Catalog(spark, base)
+    days = cat.sql(f"""
+        WITH observed AS (
+          SELECT upper(regexp_replace(m.city, '^\\\\s+|\\\\s+$', '')) AS city, o.outcome <=> 'sold' AS sale,
+                 coalesce(o.days, datediff(to_date(m.ingested_at), m.published)) AS day
+          FROM (SELECT *, try_to_date(publication_date, 'yyyy-MM-dd') AS published FROM {{listings_mart}}) m
+          LEFT JOIN {outcomes_sql(cat)} o ON m.global_id = o.global_id
+          WHERE m.offering_type = 'buy' AND m.published IS NOT NULL)
+        SELECT city, day, sum(count(*)) OVER (PARTITION BY city ORDER BY day DESC) AS at_risk, count_if(sale) AS sold
+        FROM observed WHERE day >= 0 GROUP BY city, day""")
+    unsold = F.product(1 - F.col("sold") / F.col("at_risk")).over(Window.partitionBy("city").orderBy("day"))
+    return days.where("sold > 0").withColumn("unsold_share", unsold)
+
+
 def valuation_vs_asking(spark: SparkSession, base: str) -> DataFrame:
     """Per city: listings with a current price and a tax valuation, and the exact median and
     mean ratio of price to the latest valuation."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from estatelake.operators.stats import materialize
 from estatelake.plans import alerts, model
+from estatelake.plans.details import successful_fetches_sql
 from estatelake.plans.mart import build_listings_mart
 from estatelake.sources.catalog import Catalog, ts_literal
 from estatelake.sources.store import Store
@@ -114,6 +115,34 @@ def scoring_batch_summary(spark: SparkSession, base: str) -> DataFrame:
     return batch_summary(Catalog(spark, base).table("predictions"))
 
 
+# Model inputs whose change makes a score out of date, as they are compared.
+RESCORED_FIELDS = {"bedrooms": "bedrooms", "construction_year": "construction_year",
+                   "energy_label": "upper(regexp_replace(energy_label, '(?U)^\\\\s+|\\\\s+$', ''))",
+                   "living_area": "living_area", "price": "price", "rooms": "rooms"}
+
+
+def rescore_worklist(spark: SparkSession, base: str) -> DataFrame:
+    """Predictions whose listing changed since it was scored, with the names of the changed inputs.
+
+    The last fetch of a listing is compared with its last one at the time of the score; predictions
+    without such a fetch are left out.
+    """
+    cat = Catalog(spark, base)
+    inputs = ", ".join(f"'{name}', {sql}" for name, sql in RESCORED_FIELDS.items())
+    changed = ", ".join(f"CASE WHEN NOT (seen.{name} <=> last.{name}) THEN '{name}' END" for name in RESCORED_FIELDS)
+    return cat.sql(f"""
+        SELECT global_id, p.*, changed FROM (
+          SELECT global_id, p, array_compact(array({changed})) AS changed FROM (
+            SELECT p.global_id, any_value(struct(predicted_elo, run_id, scored_at)) AS p,
+                   max_by(inputs, place) AS last, max_by(inputs, place) FILTER (WHERE place.fetched_at <= scored_at) AS seen
+            FROM {_view(upsert_predictions(spark, base))} p
+            JOIN (SELECT global_id, struct(fetched_at, fetch_id) AS place, named_struct({inputs}) AS inputs
+                  FROM {successful_fetches_sql(cat)}) f ON p.global_id = f.global_id
+            GROUP BY p.global_id)
+          WHERE seen IS NOT NULL)
+        WHERE size(changed) > 0""")
+
+
 def score(listings: DataFrame, run, now: dt.datetime | None = None) -> DataFrame:
     """Scores of mart rows by the saved model of a recorded run, on the scale of the ratings.
     Missing numbers are filled with the medians of these rows."""
