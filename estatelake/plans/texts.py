@@ -88,7 +88,8 @@ def shingle_sets(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_pairs(shingled: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Listing pairs (id_a < id_b) whose shingle sets have Jaccard similarity >= threshold."""
-    shingled.createOrReplaceTempView("near_dup_shingles")
+    # the shingles are read several times, and from a written table Spark plans the joins fast
+    materialize(shingled, "shingles").createOrReplaceTempView("near_dup_shingles")
     return shingled.sparkSession.sql(NEAR_PAIRS_SQL.format(
         shingled="near_dup_shingles", hashes=BANDS * ROWS_PER_BAND, bands=BANDS,
         rows=ROWS_PER_BAND, threshold=float(threshold)))
@@ -96,5 +97,4 @@ def near_duplicate_pairs(shingled: DataFrame, threshold: float = THRESHOLD) -> D
 
 def near_duplicate_descriptions(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of different listings whose latest descriptions are near copies."""
-    # the shingles are read several times, and from a written table Spark plans the joins fast
-    return near_duplicate_pairs(materialize(shingle_sets(spark, base), "shingles"))
+    return near_duplicate_pairs(shingle_sets(spark, base))
