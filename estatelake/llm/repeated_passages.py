@@ -6,7 +6,7 @@ inside them.  Only the texts around landmarks are sorted, and only those of land
 more than once with different surroundings; equal surroundings are counted.
 
 Landmarks with the same 200 bytes form a class.  Its members are sorted by what follows and, read
-backwards, by what comes before: a multikey sort orders them by their first bytes, and blind
+backwards, by what comes before: a multikey quicksort orders them by their first bytes, and blind
 tries order those that share more.  The common lengths of neighbours in both orders tell exactly
 which strings of 400 bytes around a landmark occur elsewhere.
 """
@@ -112,17 +112,37 @@ def trie_order(rows: list[bytes]) -> list[int]:
     return order
 
 
+def multikey_quicksort(group: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of rows of words within their groups, and where each run of equal rows starts.
+
+    A part is split into the rows whose current word is below, equal to and above that of its
+    middle row; equal ones go on with the next word.  All parts are split at the same time.
+    """
+    order = np.argsort(group, kind="stable")
+    part = np.cumsum(np.append(False, group[order[1:]] != group[order[:-1]]))[:len(order)]
+    depth = np.zeros(len(order), np.int64)
+    while True:
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(order)])
+        sizes = np.diff(np.append(starts, len(order)))
+        at = np.flatnonzero((np.repeat(sizes, sizes) > 1) & (depth < words.shape[1]))
+        if not len(at):
+            return order, starts
+        middle = np.repeat(starts + sizes // 2, sizes)[at]
+        word, pivot = words[order[at], depth[at]], words[order[middle], depth[at]]
+        side = (word >= pivot).astype(np.int64) + (word > pivot)
+        moved = np.argsort(3 * part[at] + side, kind="stable")
+        order[at], side = order[at[moved]], side[moved]
+        depth[at] += side == 1
+        part *= 3
+        part[at] += side
+        part = np.cumsum(np.append(False, part[1:] != part[:-1]))
+
+
 def deep_shallow_sort(group: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of byte rows within their groups, and the common length of each with the one before
     it (-1 at the start of a group)."""
-    words = np.ascontiguousarray(rows[:, :8 * SHALLOW_WORDS]).view(">u8")
-    keys = [*(words[:, i] for i in reversed(range(SHALLOW_WORDS))), group]
-    order = np.lexsort(keys)
-    change = np.zeros(len(order), bool)
-    change[:1] = True
-    for key in keys:
-        change[1:] |= key[order[1:]] != key[order[:-1]]
-    starts = np.flatnonzero(change)
+    words = np.ascontiguousarray(rows[:, :8 * SHALLOW_WORDS]).view(">u8").astype(np.uint64)
+    order, starts = multikey_quicksort(group, words)
     for a, b in zip(starts, np.append(starts[1:], len(order))):
         if b - a > 1:
             members = order[a:b]

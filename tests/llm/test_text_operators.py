@@ -220,3 +220,16 @@ def test_held_out_accuracy(spark, sf01, operator, column):
     rows = operator(spark, sf01).where("held_out").join(labels, "doc_id").collect()
     assert np.mean([r.predicted == r[column] for r in rows]) > 0.9
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3000])
+def test_deep_shallow_sort_orders_like_plain_sorting(n):
+    random = np.random.default_rng(n)
+    rows = random.integers(0, 2, (n, 40), np.uint8) * (np.arange(40) % 7 == 0).astype(np.uint8)   # many long common parts
+    group = random.integers(-3, 3, n)
+    order, common = repeated_passages.deep_shallow_sort(group, rows)
+    keys = [(g, row.tobytes()) for g, row in zip(group.tolist(), rows)]
+    found = [keys[i] for i in order]
+    assert found == sorted(keys) and sorted(order.tolist()) == list(range(n))
+    for (g, row), (h, other), length in zip(found, found[1:], common[1:]):
+        assert length == (-1 if g != h else next((i for i in range(40) if row[i] != other[i]), 40))
