@@ -3,7 +3,9 @@
 Spark cannot overwrite a path it is reading, so every write of a table goes to a new numbered
 snapshot folder ``<root>/<table>/v<number>``; readers take the highest snapshot that carries
 Spark's ``_SUCCESS`` marker.  A snapshot may also record the stream batch that produced it, so
-a replayed micro-batch can be recognised and skipped.  One writer per table is assumed.
+a replayed micro-batch can be recognised and skipped.  It may hold only rows to add to those of the
+snapshots before it, so that a small batch need not rewrite a large table.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.sources.tables import TableSpec
 
-_SNAPSHOT = re.compile(r"^v(\d{6,})(?:-b(\d+))?$")
+_SNAPSHOT = re.compile(r"^v(\d{6,})(?:-b(\d+))?(-added)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,9 +67,15 @@ class Warehouse:
         batches = [b for _, b, _ in self.snapshots(name) if b is not None]
         return max(batches) if batches else None
 
+    def current(self, name: str) -> list[str]:
+        """Paths of the latest whole snapshot and of those with rows added since."""
+        paths = [path for _, _, path in self.snapshots(name)]
+        whole = [i for i, path in enumerate(paths) if not path.endswith("-added")]
+        return paths[whole[-1] if whole else 0:]
+
     def read(self, name: str, spec: TableSpec | None = None) -> DataFrame:
-        """The latest snapshot; an empty frame of ``spec`` when the table has none yet."""
-        snaps = self.snapshots(name)
+        """The table's present rows; an empty frame of ``spec`` when it has no snapshot yet."""
+        snaps = self.current(name)
         if not snaps:
             if spec is None:
                 raise FileNotFoundError(f"table {name} has no snapshot under {self.root}")
@@ -75,12 +83,12 @@ class Warehouse:
         reader = self.spark.read
         if spec is not None:
             reader = reader.schema(spec.schema)
-        return reader.parquet(snaps[-1][2])
+        return reader.parquet(*snaps)
 
-    def write(self, name: str, df: DataFrame, batch_id: int | None = None) -> str:
-        """Write ``df`` as the next snapshot of ``name`` and return its path."""
+    def write(self, name: str, df: DataFrame, batch_id: int | None = None, added: bool = False) -> str:
+        """Write ``df`` as the next snapshot of ``name``, or as rows ``added`` to it; return its path."""
         version = self._last_version(name) + 1
-        suffix = f"-b{batch_id}" if batch_id is not None else ""
+        suffix = (f"-b{batch_id}" if batch_id is not None else "") + ("-added" if added else "")
         path = f"{self.table_dir(name)}/v{version:06d}{suffix}"
         df.write.mode("errorifexists").parquet(path)
         return path

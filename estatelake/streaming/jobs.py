@@ -7,7 +7,9 @@ deployment and a catch-up run.  The stream's own checkpoint makes a restart resu
 stopped; the batch id stored with each snapshot makes a replayed batch a no-op.
 
 State merges are associative (greatest by a total order, sums, minima and maxima), so the
-final tables do not depend on how rows were cut into batches or in which order they arrived.
+final tables do not depend on how rows were cut into batches or in which order they arrived.  A
+batch therefore adds only its own merged rows to the state; all of them are merged again once
+every ``MERGE_EVERY`` batches.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.operators.ranking import pick_max
 from estatelake.operators.stats import materialize, running_max_before
 from estatelake.plans import alerts
 from estatelake.plans.details import FLATTEN_SELECT, FLAT_COLUMNS, detail_upsert_sql
@@ -25,7 +28,7 @@ from estatelake.plans.history import history_upsert_sql
 from estatelake.plans.mart import MART_SUMMARY, mart_sql
 from estatelake.session import run_dir
 from estatelake.sources.catalog import Catalog
-from estatelake.sources.tables import RAW_SCHEMAS, raw_path
+from estatelake.sources.tables import RAW_SCHEMAS, SPECS, raw_path
 from estatelake.sources.warehouse import Warehouse
 
 PRICE_STATE = ("global_id string, price bigint, human_price string, date string, timestamp string, "
@@ -34,6 +37,8 @@ SESSION_BUCKETS = ("search_id string, bucket bigint, first_at timestamp, last_at
                    "responses bigint, failed bigint")
 LEDGER = "global_id string, notified_at timestamp"
 
+MERGE_EVERY = 50              # batches whose rows readers merge before they are written as one snapshot
+
 
 def stream_source(spark: SparkSession, base: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """A raw table read as a file stream under its declared schema, in file order."""
@@ -43,16 +48,18 @@ def stream_source(spark: SparkSession, base: str, table: str, files_per_trigger:
 
 
 def _read(wh: Warehouse, name: str, ddl: str | Callable[[], DataFrame]) -> DataFrame:
-    """The latest snapshot of a state table, or an empty frame of its schema."""
+    """The present rows of a state table, or an empty frame of its schema."""
     if wh.exists(name):
         return wh.read(name)
     return ddl() if callable(ddl) else wh.spark.createDataFrame([], ddl)
 
 
 def apply_once(wh: Warehouse, table: str, merge: Callable[[DataFrame, int], DataFrame],
-               after: Callable[[int], None] | None = None):
+               after: Callable[[int], None] | None = None, combine: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that writes ``merge(batch, id)`` as the next snapshot of
-    ``table`` unless a snapshot of that batch id (or a later one) is already committed."""
+    ``table`` unless a snapshot of that batch id (or a later one) is already committed.
+
+    With ``combine``, which merges any rows of the table, these rows are only added to it."""
     def run(batch: DataFrame, batch_id: int) -> None:
         last = wh.last_batch(table)
         if last is None or batch_id > last:
@@ -60,7 +67,11 @@ def apply_once(wh: Warehouse, table: str, merge: Callable[[DataFrame, int], Data
             # session, so it joins the state tables and views of that session.
             staged = f"{wh.root}/_batches/{table}/{batch_id}"
             batch.write.mode("overwrite").parquet(staged)
-            wh.write(table, merge(wh.spark.read.parquet(staged), batch_id), batch_id)
+            rows = merge(wh.spark.read.parquet(staged), batch_id)
+            added = combine is not None and len(wh.current(table)) < MERGE_EVERY
+            if combine is not None and not added:
+                rows = combine(wh.read(table).unionByName(rows))
+            wh.write(table, rows, batch_id, added)
         if after is not None:
             after(batch_id)
     return run
@@ -90,17 +101,15 @@ WHERE global_id IS NULL OR date IS NULL OR source IS NULL OR status IS NULL
 """
 
 
-def merge_price_events(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Winning event per four-part key over the state and a batch (latest fetch, then greatest
-    fetch id); rows with a NULL key part are kept once per input row."""
-    cols = [c.split(" ")[0] for c in PRICE_STATE.split(", ")]
-    rows = state.select(*cols).unionByName(batch.select(*cols))
-    rows.createOrReplaceTempView("price_merge_rows")
-    return batch.sparkSession.sql(PRICE_MERGE_SQL.format(rows="price_merge_rows"))
+def merge_price_events(rows: DataFrame) -> DataFrame:
+    """Winning event per four-part key (latest fetch, then greatest fetch id); rows with a NULL
+    key part are kept once per input row."""
+    rows.select(*(c.split(" ")[0] for c in PRICE_STATE.split(", "))).createOrReplaceTempView("price_merge_rows")
+    return rows.sparkSession.sql(PRICE_MERGE_SQL.format(rows="price_merge_rows"))
 
 
 def history_from_state(state: DataFrame) -> DataFrame:
-    """The price history table from the merged state."""
+    """The price history table from the rows of the state."""
     state.createOrReplaceTempView("price_state_rows")
     return state.sparkSession.sql(history_upsert_sql("price_state_rows"))
 
@@ -109,9 +118,9 @@ def price_history_stream(spark: SparkSession, base: str, state_dir: str,
                          after: Callable[[int], None] | None = None) -> Warehouse:
     """Upsert arriving price events into the ``price_state`` table under ``state_dir``."""
     wh = Warehouse(spark, f"{state_dir}/tables")
-    merge = lambda batch, _: merge_price_events(_read(wh, "price_state", PRICE_STATE), batch)
     run_available(stream_source(spark, base, "price_events"),
-                  apply_once(wh, "price_state", merge, after), f"{state_dir}/checkpoints/price_events")
+                  apply_once(wh, "price_state", lambda batch, _: merge_price_events(batch), after, merge_price_events),
+                  f"{state_dir}/checkpoints/price_events")
     return wh
 
 
@@ -149,20 +158,17 @@ def empty_fetch_state(spark: SparkSession) -> DataFrame:
     return flatten_fetches(spark.createDataFrame([], RAW_SCHEMAS["listing_records"])).select(*FETCH_COLUMNS)
 
 
-def merge_fetches(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Winning successful fetch per (listing, status) over the state and a batch of raw
-    records; fetches without a status are kept once per fetch (copies collapse)."""
-    spark = batch.sparkSession
-    flat = flatten_fetches(batch)
-    rows = state.select(*FETCH_COLUMNS).unionByName(flat.select(*FETCH_COLUMNS))
-    rows.createOrReplaceTempView("fetch_merge_rows")
-    return spark.sql(FETCH_MERGE_SQL.format(
+def merge_fetches(rows: DataFrame) -> DataFrame:
+    """Winning fetch per (listing, status) of flat rows; fetches without a status are kept once
+    per fetch (copies collapse)."""
+    rows.select(*FETCH_COLUMNS).createOrReplaceTempView("fetch_merge_rows")
+    return rows.sparkSession.sql(FETCH_MERGE_SQL.format(
         fields=", ".join(f"'{c}', {c}" for c in FETCH_COLUMNS),
         columns=", ".join(FETCH_COLUMNS), rows="fetch_merge_rows"))
 
 
 def mart_from_state(spark: SparkSession, base: str, fetches: DataFrame, prices: DataFrame) -> DataFrame:
-    """The listings mart from the merged fetch and price states."""
+    """The listings mart from the rows of the fetch and price states."""
     cat = Catalog(spark, base)
     fetches.createOrReplaceTempView("mart_state_fetches")
     details = spark.sql(detail_upsert_sql("mart_state_fetches"))
@@ -171,25 +177,37 @@ def mart_from_state(spark: SparkSession, base: str, fetches: DataFrame, prices:
     return spark.sql(mart_sql(cat, "mart_state_details", "mart_state_history"))
 
 
-def stream_listing_refresh(spark: SparkSession, base: str) -> DataFrame:
+def stream_listing_refresh(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Stream detail fetches and price events, upsert both per batch and refresh the mart after
-    every batch of either stream; the result is the mart after the last batch."""
-    state_dir = run_dir(spark, "listing-refresh")
+    every batch of either stream; the result is the mart after the last batch.
+
+    A batch renews only the mart rows of its own listings.  Started again on the same
+    ``state_dir`` (by default a new one), the job goes on with files that it has not seen."""
+    state_dir = state_dir or run_dir(spark, "listing-refresh")
     wh = Warehouse(spark, f"{state_dir}/tables")
 
-    def refresh(_: int) -> None:
-        mart = mart_from_state(spark, base, _read(wh, "fetch_state", lambda: empty_fetch_state(spark)),
-                               _read(wh, "price_state", PRICE_STATE))
-        wh.write("listings_mart", mart)
+    def latest(rows: DataFrame) -> DataFrame:
+        return pick_max(rows, ["global_id"], [F.col("refresh")])
+
+    def refresh(table: str) -> Callable[[int], None]:
+        def run(batch_id: int) -> None:
+            touched = spark.read.parquet(f"{wh.root}/_batches/{table}/{batch_id}").select("global_id").distinct()
+            states = (_read(wh, "fetch_state", lambda: empty_fetch_state(spark)), _read(wh, "price_state", PRICE_STATE))
+            mart = mart_from_state(spark, base, *(rows.join(touched, "global_id", "left_semi") for rows in states))
+            number = len(wh.snapshots("listings_mart"))
+            rows = mart.withColumn("refresh", F.lit(number))
+            whole = len(wh.current("listings_mart")) >= MERGE_EVERY
+            wh.write("listings_mart", latest(wh.read("listings_mart").unionByName(rows)) if whole else rows, added=not whole)
+        return run
 
-    merge = lambda batch, _: merge_fetches(_read(wh, "fetch_state", lambda: empty_fetch_state(spark)), batch)
     run_available(stream_source(spark, base, "listing_records"),
-                  apply_once(wh, "fetch_state", merge, refresh),
+                  apply_once(wh, "fetch_state", lambda batch, _: merge_fetches(flatten_fetches(batch)),
+                             refresh("fetch_state"), merge_fetches),
                   f"{state_dir}/checkpoints/listing_records")
-    price_history_stream(spark, base, state_dir, refresh)
+    price_history_stream(spark, base, state_dir, refresh("price_state"))
     if not wh.exists("listings_mart"):
-        refresh(-1)
-    return wh.read("listings_mart").select(*MART_SUMMARY)
+        return spark.createDataFrame([], SPECS["listings_mart"].schema).select(*MART_SUMMARY)
+    return latest(wh.read("listings_mart").select(*MART_SUMMARY, "refresh")).select(*MART_SUMMARY)
 
 
 # ---------------------------------------------------------------- alerts
@@ -291,19 +309,22 @@ FROM numbered GROUP BY search_id, session
 """
 
 
-def merge_session_buckets(state: DataFrame, batch: DataFrame, gap_hours: int) -> DataFrame:
-    """Responses of a batch folded into per-(search, gap-wide time bucket) aggregates.  Two
-    responses in one bucket are at most one gap apart, so buckets never split a session and
-    merging them is order free."""
+def session_buckets(responses: DataFrame, gap_hours: int) -> DataFrame:
+    """Responses folded into per-(search, gap-wide time bucket) aggregates.  Two responses in one
+    bucket are at most one gap apart, so buckets never split a session and merging them is order
+    free."""
     width = int(gap_hours) * 3600 * 1_000_000
-    batch.createOrReplaceTempView("session_batch")
-    fresh = batch.sparkSession.sql(f"""
+    responses.createOrReplaceTempView("session_batch")
+    return merge_session_buckets(responses.sparkSession.sql(f"""
         SELECT search_id, floor(unix_micros(fetched_at) / {width}) AS bucket,
                fetched_at AS first_at, fetched_at AS last_at, 1L AS responses,
                CAST(http_status <> 200 AS BIGINT) AS failed
-        FROM session_batch WHERE fetched_at IS NOT NULL""")
-    state.unionByName(fresh).createOrReplaceTempView("session_bucket_rows")
-    return batch.sparkSession.sql(BUCKET_MERGE_SQL.format(rows="session_bucket_rows"))
+        FROM session_batch WHERE fetched_at IS NOT NULL"""))
+
+
+def merge_session_buckets(rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView("session_bucket_rows")
+    return rows.sparkSession.sql(BUCKET_MERGE_SQL.format(rows="session_bucket_rows"))
 
 
 def sessions_from_buckets(buckets: DataFrame, gap_hours: int) -> DataFrame:
@@ -341,8 +362,7 @@ def stream_search_sessions(spark: SparkSession, base: str, gap_hours: int = 2) -
     report the sessions of every saved search, late responses included."""
     state_dir = run_dir(spark, "search-sessions")
     wh = Warehouse(spark, f"{state_dir}/tables")
-    merge = lambda batch, _: merge_session_buckets(
-        _read(wh, "session_buckets", SESSION_BUCKETS), batch, gap_hours)
     run_available(stream_source(spark, base, "search_pages").dropDuplicates(["response_id"]),
-                  apply_once(wh, "session_buckets", merge), f"{state_dir}/checkpoints/search_pages")
-    return sessions_from_buckets(_read(wh, "session_buckets", SESSION_BUCKETS), gap_hours)
+                  apply_once(wh, "session_buckets", lambda batch, _: session_buckets(batch, gap_hours),
+                             combine=merge_session_buckets), f"{state_dir}/checkpoints/search_pages")
+    return sessions_from_buckets(merge_session_buckets(_read(wh, "session_buckets", SESSION_BUCKETS)), gap_hours)
