@@ -31,6 +31,7 @@ ORACLES = {
     "active_supply_daily": search.ACTIVE_SUPPLY_DUCKDB,
     "listing_visibility_spells": search.VISIBILITY_SPELLS_DUCKDB,
     "expire_unseen_listings": search.EXPIRED_DUCKDB,
+    "saved_search_news": search.SEARCH_NEWS_DUCKDB,
     "heavy_hitter_listings": search.HEAVY_HITTERS_DUCKDB,
     "flatten_listing": details.FLATTEN_DUCKDB,
     "cascade_stale_details": worklists.CASCADE_STALE_DUCKDB,

@@ -14,10 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.operators.stats import materialize
+from estatelake.operators.stats import materialize, ordered_cumsum
 from estatelake.plans import alerts, model
 from estatelake.plans.details import successful_fetches_sql
 from estatelake.plans.mart import build_listings_mart
+from estatelake.plans.search import KEYED_HITS
 from estatelake.sources.catalog import Catalog, ts_literal
 from estatelake.sources.store import Store
 
@@ -216,3 +217,38 @@ def train_score_alert(spark: SparkSession, base: str, send: Callable[[str], None
     return (found.select("global_id", "rank").join(predictions, "global_id")
             .selectExpr("global_id", "predicted_elo", "run_id", "CAST(rank AS BIGINT) AS rank",
                         f"CAST((rank - 1) DIV {alerts.CARDS_PER_PAYLOAD} AS INT) AS batch"))
+
+
+def alert_head_start(spark: SparkSession, base: str, min_elo: float = alerts.MIN_ELO) -> DataFrame:
+    """How long after a home was first seen its score could raise an alert, and how long before the
+    home was gone.  All accepted scores count, later ones that are lower included."""
+    cat = Catalog(spark, base)
+    return cat.sql(f"""
+        SELECT a.global_id, alerted_at, first_seen_at, gone_at,
+               (unix_micros(alerted_at) - unix_micros(first_seen_at)) / 3.6e9D AS wait_hours,
+               (unix_micros(gone_at) - unix_micros(alerted_at)) / 3.6e9D AS head_start_hours
+        FROM (SELECT global_id, min(scored_at) AS alerted_at
+              FROM ({CHECKED_SQL.format(rows=cat.view("predictions"))})
+              WHERE broken IS NULL AND predicted_elo >= {float(min_elo)} GROUP BY global_id) a
+        JOIN (SELECT global_id, min(fetched_at) FILTER (WHERE status <> 'available') AS gone_at
+              FROM {successful_fetches_sql(cat)} GROUP BY global_id) f ON a.global_id = f.global_id
+        LEFT JOIN (SELECT global_id, min(fetched_at) AS first_seen_at
+                   FROM {KEYED_HITS} GROUP BY global_id) h ON a.global_id = h.global_id""")
+
+
+def alert_threshold_curve(spark: SparkSession, base: str, min_elo: float = alerts.MIN_ELO) -> DataFrame:
+    """For every score as alert threshold: the alerts it gives, how many of them go to homes that people
+    rate at ``min_elo`` or more, and what share of those homes is caught.
+
+    Scores are counted first and summed in one global order over range partitions."""
+    rated = Catalog(spark, base).sql(f"""
+        SELECT -p.predicted_elo AS below, count(*) AS n, count_if(r.elo_rating >= {float(min_elo)}) AS good
+        FROM {_view(upsert_predictions(spark, base))} p JOIN {{ratings}} r ON p.global_id = r.global_id
+        WHERE r.comparison_count >= {model.MODEL_PARAMS['min_comparisons']} AND NOT isnan(r.elo_rating)
+        GROUP BY -p.predicted_elo""")
+    summed = ordered_cumsum(ordered_cumsum(rated, ["below"], "n", "alerts"), ["below"], "good", "deserved")
+    curve = _view(materialize(summed, "threshold-curve"))
+    return spark.sql(f"""
+        SELECT -below AS threshold, alerts, deserved, deserved / alerts AS precision,
+               try_divide(deserved, (SELECT max(deserved) FROM {curve})) AS recall
+        FROM {curve}""")

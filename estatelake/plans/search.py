@@ -187,6 +187,24 @@ FROM hits WHERE listing_id IS NOT NULL GROUP BY listing_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM hits)
 """
 
+SEARCH_NEWS_DUCKDB = HITS_DUCKDB + """,
+found AS (
+  SELECT search_id, run_at, CAST(listing_id AS VARCHAR) AS global_id, price
+  FROM hits WHERE listing_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY search_id, run_at, listing_id
+                             ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1),
+compared AS (
+  SELECT f.*, EXISTS (SELECT 1 FROM found e WHERE e.search_id = f.search_id AND e.global_id = f.global_id
+                      AND e.run_at < f.run_at) AS known,
+         (SELECT max_by(e.price, e.run_at) FROM found e WHERE e.search_id = f.search_id
+          AND e.global_id = f.global_id AND e.run_at < f.run_at AND e.price IS NOT NULL) AS previous_price
+  FROM found f)
+SELECT search_id, run_at, global_id,
+       CASE WHEN NOT known THEN 'new' WHEN price < previous_price THEN 'cheaper' ELSE 'dearer' END AS kind,
+       previous_price, price
+FROM compared WHERE NOT known OR price <> previous_price
+"""
+
 # Default time of the search jobs: the newest stored response.
 SEARCH_NOW = "(SELECT max(fetched_at) FROM {search_pages})"
 
@@ -399,3 +417,19 @@ def stream_search_sessions_batch(spark: SparkSession, base: str, gap_hours: int
         "FROM {search_pages} GROUP BY response_id)")
     return gap_sessions(rows, ["search_id"], "fetched_at", gap_hours * 3600,
                         {"responses": "one", "failed": "bad"})
+
+
+def saved_search_news(spark: SparkSession, base: str) -> DataFrame:
+    """What each run of a saved search brought that its earlier runs had not: new listings, and those
+    whose price differs from the last one seen.  A listing that comes back is not new."""
+    return Catalog(spark, base).sql(f"""
+        SELECT search_id, run_at, global_id,
+               CASE WHEN nth = 1 THEN 'new' WHEN price < previous_price THEN 'cheaper' ELSE 'dearer' END AS kind,
+               previous_price, price
+        FROM (SELECT *, row_number() OVER earlier AS nth,
+                     last_value(price) IGNORE NULLS OVER (PARTITION BY search_id, global_id ORDER BY run_at
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_price
+              FROM (SELECT search_id, run_at, global_id, max_by(price, struct(fetched_at, response_id, pos)) AS price
+                    FROM {KEYED_HITS} GROUP BY search_id, run_at, global_id)
+              WINDOW earlier AS (PARTITION BY search_id, global_id ORDER BY run_at))
+        WHERE nth = 1 OR price <> previous_price""")

@@ -144,3 +144,27 @@ def refetch_all_worklists(spark: SparkSession, base: str) -> DataFrame:
         FROM {search_table}
         UNION ALL
         SELECT DISTINCT 'history' AS kind, global_id, url, title, postcode FROM {detail_upsert}""")
+
+
+# Fields of a search result that tell that the stored details are out of date, with their mart column.
+COMPARED_FIELDS = {"bedrooms": "bedrooms", "energy_label": "energy_label", "living_area": "living_area",
+                   "price": "current_price", "rooms": "rooms"}
+
+
+def outdated_details_worklist(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
+    """Active listings that a search after their last detail fetch shows with another price or
+    feature, with the names of the ``changed`` fields.  A field that the search lacks is no change;
+    energy labels compare without case and surrounding white space."""
+    cat = Catalog(spark, base)
+    label = "nullif(upper(regexp_replace({0}, '(?U)^\\\\s+|\\\\s+$', '')), '')"
+    sides = {name: (f"s.{name}", f"m.{column}") for name, column in COMPARED_FIELDS.items()}
+    sides["energy_label"] = tuple(label.format(side) for side in sides["energy_label"])
+    changed = ", ".join(f"CASE WHEN {seen} IS NOT NULL AND NOT ({seen} <=> {stored}) THEN '{name}' END"
+                        for name, (seen, stored) in sides.items())
+    return cat.sql(f"""
+        SELECT * FROM (
+          SELECT s.global_id, array_compact(array({changed})) AS changed, m.current_price AS stored_price,
+                 s.price AS seen_price, m.ingested_at AS stored_at, s.last_seen_at
+          FROM {search_table_sql(cat, now)} s JOIN {{listings_mart}} m ON s.global_id = m.global_id
+          WHERE s.is_active AND s.last_seen_at > m.ingested_at)
+        WHERE size(changed) > 0""")

@@ -34,6 +34,7 @@ QUERIES = {
     "active_supply_daily": search.active_supply_daily,
     "listing_visibility_spells": search.listing_visibility_spells,
     "expire_unseen_listings": search.expire_unseen_listings,
+    "saved_search_news": search.saved_search_news,
     "heavy_hitter_listings": search.heavy_hitter_listings,
     "flatten_listing": details.flatten_listing,
     "cascade_stale_details": worklists.cascade_stale_details,
