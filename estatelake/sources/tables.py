@@ -164,6 +164,10 @@ SPECS: dict[str, TableSpec] = {
     "scoring_batches": TableSpec("scoring_batches", SCORING_BATCHES, ("scored_at", "run_id")),
     "model_runs": TableSpec("model_runs", RAW_SCHEMAS["model_runs"] + ", importances map<string, bigint>",
                             ("run_id",), ("run_id", "experiment", "status")),
+    "preference_weights": TableSpec("preference_weights", "feature string, weight double, mean double, spread double",
+                                    ("feature",), ("feature", "weight")),
+    "listing_ratings": TableSpec("listing_ratings", "global_id string, comparisons bigint, rating double",
+                                 ("global_id",), ("global_id", "comparisons", "rating")),
     "notified": TableSpec("notified", NOTIFIED, ("global_id",), ("global_id",)),
     "sample_listings": TableSpec("sample_listings", SAMPLE, ("global_id",), ("global_id",)),
     "comparisons": TableSpec("comparisons", RAW_SCHEMAS["comparisons"], ("id",),
