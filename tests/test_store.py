@@ -10,7 +10,7 @@ import pytest
 from estatelake.sources.store import ConstraintViolation, Store
 
 AT = dt.datetime(2025, 3, 1)
-PREDICTIONS = "global_id string, predicted_elo double, run_id string, scored_at timestamp"
+PREDICTIONS = "global_id string, predicted_elo double, run_id string, scored_at timestamp, score_id bigint"
 
 
 @pytest.fixture
@@ -19,15 +19,15 @@ def store(spark):
 
 
 def test_a_failed_check_changes_nothing(spark, store):
-    good = spark.createDataFrame([("a", 1500.0, "r", AT)], PREDICTIONS)
+    good = spark.createDataFrame([("a", 1500.0, "r", AT, 1)], PREDICTIONS)
     store.replace("predictions", good)
-    for rows, broken in [([(None, 1.0, "r", AT), (None, 2.0, "r", AT), ("b", 1.0, "r", AT)], {"not_null_global_id": 2}),
-                         ([("a", 1.0, "r", AT), ("a", 2.0, "r", AT)], {"unique_global_id": 1}),
-                         ([("a", -1.0, "r", AT), ("b", None, "r", AT)], {"positive": 1})]:
+    for rows, broken in [([(None, 1.0, "r", AT, 1), (None, 2.0, "r", AT, 1), ("b", 1.0, "r", AT, 1)], {"not_null_global_id": 2}),
+                         ([("a", 1.0, "r", AT, 1), ("a", 2.0, "r", AT, 1)], {"unique_global_id": 1}),
+                         ([("a", -1.0, "r", AT, 1), ("b", None, "r", AT, 1)], {"not_null_predicted_elo": 1, "positive": 1})]:
         with pytest.raises(ConstraintViolation) as failure:
             store.replace("predictions", spark.createDataFrame(rows, PREDICTIONS), {"positive": "predicted_elo > 0"})
         assert failure.value.broken == broken
-    assert [tuple(r) for r in store.read("predictions").collect()] == [("a", 1500.0, "r", AT)]
+    assert [tuple(r) for r in store.read("predictions").collect()] == [("a", 1500.0, "r", AT, 1)]
 
 
 def test_a_state_can_be_made_from_the_one_before(spark, store):
