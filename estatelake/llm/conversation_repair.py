@@ -111,7 +111,9 @@ def _by_conversation(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool,
     """Rows in order, each with whether it is the first of its conversation (column ``conv_id``)."""
     before: object = FAULTS                            # no id
     for batch in batches:
-        for row in batch.to_pylist():
+        names = batch.schema.names
+        for values in zip(*(column.to_pylist() for column in batch.columns)):
+            row = dict(zip(names, values))
             yield row["conv_id"] != before, row
             before = row["conv_id"]
 
@@ -142,10 +144,10 @@ def row_codes(rows: DataFrame) -> DataFrame:
     but one of the copies within a turn repeat it too.  Both are found by counting, so a text that
     a third of all rows have is no burden to one task.
     """
-    last = F.element_at(F.split(F.regexp_replace("text", r"[\x20\x09-\x0D]+\z", ""), ""), -1)
+    ended = F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z")
     first = F.left("role", F.lit(1))
     role = F.when(first == "s", SYSTEM).when(first == "u", USER).when(first == "a", ASSISTANT).otherwise(START)
-    fault = F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), 3).when(last.isin(".", "!", "?"), 0).otherwise(1)
+    fault = F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), 3).when(ended, 0).otherwise(1)
     counted = (rows.select("conv_id", "turn", "role", "hash", (role + 4 * fault).alias("code"))
                .groupBy("conv_id", "turn", "role", "hash", "code").agg(F.count("*").alias("copies")))
     earliest = counted.groupBy("hash").agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("turns"))

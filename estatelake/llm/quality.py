@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import eq
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm.common import id_remainder, read_table, training_labels
+from estatelake.operators.stats import materialize
 
 SHAPE = bytes(65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else b
               for b in range(256))
@@ -59,7 +61,8 @@ class NeighbourVote:
     neighbours: int
 
     def vectors_of(self, bags: list[Counter]) -> np.ndarray:
-        return unit_rows(weighted(bags, self.place, self.rarity) @ self.directions)
+        known = [[(self.place[t], n) for t, n in bag.items() if t in self.place] for bag in bags]
+        return unit_rows(weighted([tuple(zip(*found)) or ((), ()) for found in known], self.rarity) @ self.directions)
 
     def vote(self, texts: list[str | None]) -> np.ndarray:
         """The share of label 1 among each text's nearest neighbours, weighted by similarity."""
@@ -75,14 +78,13 @@ class NeighbourVote:
         return np.clip(scores, 0, 1)
 
 
-def weighted(bags: list[Counter], place: dict[bytes, int], rarity: np.ndarray) -> np.ndarray:
-    """Damped shares of the known terms times their rarity, one row for each bag."""
+def weighted(bags: Sequence[tuple[Sequence[int], Sequence[int]]], rarity: np.ndarray) -> np.ndarray:
+    """Damped shares of the known terms times their rarity, one row for each bag (places of the
+    terms and their counts)."""
     out = np.zeros((len(bags), len(rarity)), np.float32)
-    for row, bag in zip(out, bags):
-        known = [(place[t], n) for t, n in bag.items() if t in place]
-        if known:
-            at, counts = zip(*known)
-            row[list(at)] = np.sqrt(np.array(counts) / sum(counts))
+    for row, (places, counts) in zip(out, bags):
+        if len(places):
+            row[np.asarray(places)] = np.sqrt(np.asarray(counts) / sum(counts))
     return out * rarity
 
 
@@ -90,34 +92,49 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
 
-def fit_vote(texts: list[str | None], labels: list[int], most_terms: int = 2048, dimensions: int = 64,
-             neighbours: int = 25) -> NeighbourVote:
-    """Latent-semantic vectors of a labelled sample: the strongest directions of its term table."""
-    bags = [terms(text) for text in texts]
-    spread = Counter(term for bag in bags for term in bag)
-    kept = sorted(spread, key=lambda t: (-spread[t], t))[:most_terms]
-    place = {term: i for i, term in enumerate(kept)}
-    rarity = np.log((1 + len(bags)) / (1 + np.array([spread[t] for t in kept]))).astype(np.float32) + 0.1
-    table = weighted(bags, place, rarity)
+def fit_vote(bags: Sequence[tuple[Sequence[int], Sequence[int]]], labels: Sequence[int], spread: dict[bytes, int],
+             dimensions: int = 64, neighbours: int = 25) -> NeighbourVote:
+    """Latent-semantic vectors of a labelled sample: the strongest directions of its term table.
+
+    ``spread`` holds the known terms in the order of their places, each with the number of bags that
+    have it.
+    """
+    rarity = np.log((1 + len(bags)) / (1 + np.array(list(spread.values())))).astype(np.float32) + 0.1
+    table = weighted(bags, rarity)
     strength, directions = np.linalg.eigh(table.T @ table)
     directions = directions[:, np.argsort(-strength)[:dimensions]].astype(np.float32)
-    return NeighbourVote(place, rarity, directions, unit_rows(table @ directions),
+    return NeighbourVote({term: i for i, term in enumerate(spread)}, rarity, directions, unit_rows(table @ directions),
                          np.array(labels, np.float32), neighbours)
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int = 6_000) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int = 6_000,
+                  most_terms: int = 2048) -> DataFrame:
     """``doc_id, score`` for every row of ``documents`` (``doc_id, text``).
 
     ``labels`` has ``doc_id, label``; at most ``training_rows`` of them, chosen by a hash of the
-    id, become the broadcast neighbours.  Without a labelled document every score is 0.5.
+    id, become the broadcast neighbours.  Only their counts of the ``most_terms`` most widespread
+    terms reach the driver, however long the texts are.  Without a labelled document every score
+    is 0.5.
     """
+    @F.pandas_udf("array<struct<term: binary, n: int>>")
+    def counted(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [{"term": term, "n": n} for term, n in terms(text).items()])
+
+    spark = documents.sparkSession
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("text", "label").toPandas())
-    if sample.empty:
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", counted("text").alias("bag"))
+    counts = (materialize(sample.withColumn("row", F.monotonically_increasing_id()), "labelled-terms")
+              .select("row", "label", F.inline("bag")))
+    spread = {bytes(row["term"]): row["spread"] for row in counts.groupBy("term").agg(F.count("*").alias("spread"))
+              .orderBy(F.desc("spread"), "term").limit(most_terms).collect()}
+    if not spread:
         return documents.select("doc_id", F.lit(0.5).alias("score"))
-    model = documents.sparkSession.sparkContext.broadcast(
-        fit_vote(sample["text"].tolist(), sample["label"].tolist()))
+    places = spark.createDataFrame([(bytearray(term), i) for i, term in enumerate(spread)], "term binary, place int")
+    known = F.when(F.col("place").isNotNull(), F.struct("place", "n"))
+    bags = (counts.join(F.broadcast(places), "term", "left").groupBy("row", "label")
+            .agg(F.array_sort(F.collect_list(known)).alias("bag")).orderBy("row")
+            .select("label", "bag.place", "bag.n").toPandas())
+    model = spark.sparkContext.broadcast(fit_vote(list(zip(bags["place"], bags["n"])), bags["label"].tolist(), spread))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
