@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import heapq
-import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
@@ -108,7 +107,7 @@ def publish(store: Store, tables: Mapping[str, Callable[[], DataFrame]], built_f
     A table whose checks fail keeps its old state, and so does every table made from it; all others
     are refreshed.  Returns the tables that were held back with the failed ones to blame.
     """
-    invocation, failed, held, log = uuid.uuid4().hex, set(), {}, []
+    failed, held, log = set(), {}, []
     for table, make in tables.items():
         blame = sorted(failed & upstream(table, built_from))
         if not blame:
@@ -120,14 +119,12 @@ def publish(store: Store, tables: Mapping[str, Callable[[], DataFrame]], built_f
                 broken = violation.broken
                 failed.add(table)
                 blame = [table]
-            log += [(invocation, f"{table}.{name}", table, "fail" if name in broken else "pass", broken.get(name, 0),
-                     dt.datetime.now(dt.timezone.utc)) for name in sorted(names | set(broken))]
+            log += [(name, table, "fail" if name in broken else "pass", broken.get(name, 0))
+                    for name in sorted(names | set(broken))]
         if blame:
             held[table] = blame
     if log:
-        store.append("check_results", store.spark.createDataFrame(
-            log, "invocation_id string, check_id string, table_name string, status string, failures bigint, "
-                 "created_at timestamp"))
+        store.log_checks(log)
     return held
 
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estatelake.operators.mutations import SchemaDrift, incremental_merge, schema_differences
+from estatelake.operators.mutations import SchemaDrift, schema_differences
 from estatelake.operators.stats import count_values, exact_median, materialize, median_of_counts
 from estatelake.plans.details import DETAIL_FIELDS, FLAGS, detail_upsert_sql, successful_fetches_sql
 from estatelake.plans.history import VALUATION_STATUS, event_date_sql, latest_asking_sql, latest_sold_sql, timeline
@@ -90,17 +90,13 @@ def median_fetch_time(cat: Catalog) -> dt.datetime | None:
     return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(row["m"]))
 
 
-def incremental_mart_merge(spark: SparkSession, base: str, cutoff: dt.datetime | None = None,
-                           full_refresh: bool = False) -> DataFrame:
-    """The mart after an incremental refresh: a mart of the fetches before ``cutoff`` (default
-    the median fetch time) refreshed from the mart of all fetches above its high-water mark."""
+def mart_before(spark: SparkSession, base: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """The mart of the detail fetches before ``cutoff`` (default: the median fetch time)."""
     cat = Catalog(spark, base)
     cutoff = cutoff or median_fetch_time(cat)
-    early = f"(SELECT * FROM {cat.view('detail_fetches')} WHERE fetched_at < {ts_literal(cutoff)})"
-    target = cat.sql(mart_sql(cat, "(" + detail_upsert_sql(early) + ")"))
-    source = cat.table("listings_mart")
-    merged = incremental_merge(target, source, "global_id", "ingested_at", full_refresh)
-    return merged.select(*MART_SUMMARY)
+    early = f"(SELECT * FROM {cat.view('detail_fetches')} WHERE " + (
+        f"fetched_at < {ts_literal(cutoff)})" if cutoff else "FALSE)")
+    return cat.sql(mart_sql(cat, "(" + detail_upsert_sql(early) + ")"))
 
 
 def refresh_rating_sample(spark: SparkSession, base: str, size: int = 100) -> DataFrame:

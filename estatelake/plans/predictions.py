@@ -20,7 +20,7 @@ from estatelake.plans.details import successful_fetches_sql
 from estatelake.plans.mart import build_listings_mart
 from estatelake.plans.search import KEYED_HITS
 from estatelake.sources.catalog import Catalog, ts_literal
-from estatelake.sources.store import Store
+from estatelake.sources.store import Store, store_of
 
 # Every stored score once, with the constraint that it breaks (NULL: none).
 CHECKED_SQL = """
@@ -172,7 +172,7 @@ def score_new(store: Store, mart: DataFrame, run, now: dt.datetime | None = None
 def score_unscored_listings(spark: SparkSession, base: str, predictions: DataFrame | None = None) -> DataFrame:
     """Score every mart listing without one of ``predictions`` (none by default) with the model of the
     best recorded run."""
-    run = model.chosen_run(spark, base, model.model_store(spark, base))
+    run = model.chosen_run(spark, base, store_of(spark, base))
     store = _new_store(spark)
     if predictions is not None:
         upsert_scores(store, predictions)

@@ -291,17 +291,15 @@ WHERE r = 1
 """
 
 
-def prune_quality_logs(spark: SparkSession, base: str, now: dt.datetime | None = None,
-                       days: int = 7) -> DataFrame:
-    """Rows kept by log maintenance: results of the last ``days`` (or without a time) and the
+def kept_logs(spark: SparkSession, base: str, now: dt.datetime | None = None,
+              days: int = 7) -> tuple[DataFrame, DataFrame]:
+    """What log maintenance keeps: check results of the last ``days`` (or without a time) and the
     newest copy of each check definition."""
     cat = Catalog(spark, base)
-    return cat.sql(f"""
-        SELECT 'check_results' AS table_name, CAST(result_id AS STRING) AS row_key, created_at AS kept_time
-        FROM {{check_results}}
-        WHERE created_at IS NULL OR created_at >= {_log_now(cat, now)} - make_dt_interval({int(days)})
-        UNION ALL
-        SELECT 'check_artifacts', unique_id, generated_at FROM ({cat.render(LATEST_ARTIFACT_SQL)})""")
+    results = cat.sql(f"""
+        SELECT * FROM {{check_results}}
+        WHERE created_at IS NULL OR created_at >= {_log_now(cat, now)} - make_dt_interval({int(days)})""")
+    return results, cat.sql(LATEST_ARTIFACT_SQL)
 
 
 def quality_log_deletions(spark: SparkSession, base: str, now: dt.datetime | None = None,

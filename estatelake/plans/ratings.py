@@ -83,9 +83,12 @@ def append_comparisons(log: DataFrame, batch: DataFrame, now: dt.datetime) -> tu
     return new_log, rejected
 
 
-def append_comparison_batch(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
-    """The log after appending a batch: comparisons above the median id are replayed as a new
-    batch (without ids, in time order) onto the comparisons at or below it."""
+def appended_batch(spark: SparkSession, base: str, now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """The log after appending a batch, and the rejected rows of the batch.
+
+    Comparisons above the median id are replayed as a new batch (without ids, in time order) onto
+    those at or below it.
+    """
     cat = Catalog(spark, base)
     ids = cat.sql("SELECT id FROM {comparisons}")
     median = exact_median(ids, [], "id", "m").first()["m"]
@@ -94,8 +97,7 @@ def append_comparison_batch(spark: SparkSession, base: str, now: dt.datetime | N
     log = cat.sql(f"SELECT {', '.join(LOG_COLUMNS)} FROM {{comparisons}} WHERE id <= {median}")
     batch = cat.sql(f"SELECT {', '.join(REQUIRED)}, created_at, id AS seq FROM {{comparisons}} "
                     f"WHERE id > {median}")
-    new_log, _ = append_comparisons(log, batch, now)
-    return new_log
+    return append_comparisons(log, batch, now)
 
 
 def comparison_chain_breaks(spark: SparkSession, base: str, tolerance: float = 1e-6) -> DataFrame:

@@ -7,12 +7,15 @@ changes nothing.  With a shared metastore the tables outlive the application.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.session import run_dir
+from estatelake.sources.catalog import Catalog
 from estatelake.sources.tables import SPECS, TableSpec
 
 
@@ -53,7 +56,7 @@ class Store:
         return SPECS[table].not_null
 
     def read(self, table: str) -> DataFrame:
-        """The table as it stands, empty when it was never written; later writes do not show in it."""
+        """The table as it stands, empty when it was never written; a later ``replace`` does not show in it."""
         self.ensure(SPECS[table])
         return self.spark.table(self.name(table))
 
@@ -65,6 +68,14 @@ class Store:
         columns = ", ".join(f"`{c}`" for c in rows.columns)
         self.spark.sql(f"INSERT INTO {self.name(table)} ({columns}) SELECT {columns} FROM {view}")
 
+    def log_checks(self, results: Iterable[tuple[str, str, str, int]]) -> None:
+        """Add the results of one run of checks (name, table, status, failing rows) to the check log."""
+        run, now = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc)
+        rows = [(run, f"{table}.{name}", table, status, failures, now) for name, table, status, failures in results]
+        self.append("check_results", self.spark.createDataFrame(
+            rows, "invocation_id string, check_id string, table_name string, status string, failures bigint, "
+                  "created_at timestamp"))
+
     def replace(self, table: str, rows: DataFrame, checks: Mapping[str, str] | None = None) -> DataFrame:
         """Make ``rows`` the table's next state and return it as written.
 
@@ -90,3 +101,8 @@ class Store:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.name(table))
         return written
+
+
+def store_of(spark: SparkSession, base: str, name: str = "estate") -> Store:
+    """The maintained tables that belong to a folder of raw tables; ``name`` tells several sets apart."""
+    return Store(spark, f"{name}_{Catalog(spark, base).tag}")

@@ -160,7 +160,11 @@ SPECS: dict[str, TableSpec] = {
     "rejected_predictions": TableSpec("rejected_predictions", REJECTED_PREDICTIONS),
     "rejected_listings": TableSpec("rejected_listings",
                                    "global_id string, fetch_id bigint, broken string, day date", ("fetch_id",)),
+    "rejected_responses": TableSpec("rejected_responses", "response_id bigint, http_status int, reason string"),
+    "price_history_loads": TableSpec("price_history_loads", "fetched_at timestamp, rows_written bigint", ("fetched_at",)),
+    "job_counts": TableSpec("job_counts", "table_name string, counts map<string, bigint>, counted_at timestamp"),
     "check_results": TableSpec("check_results", RAW_SCHEMAS["check_results"]),
+    "check_artifacts": TableSpec("check_artifacts", RAW_SCHEMAS["check_artifacts"], ("unique_id",)),
     "scoring_batches": TableSpec("scoring_batches", SCORING_BATCHES, ("scored_at", "run_id")),
     "model_runs": TableSpec("model_runs", RAW_SCHEMAS["model_runs"] + ", importances map<string, bigint>",
                             ("run_id",), ("run_id", "experiment", "status")),
@@ -173,6 +177,7 @@ SPECS: dict[str, TableSpec] = {
     "comparisons": TableSpec("comparisons", RAW_SCHEMAS["comparisons"], ("id",),
                              ("id", "listing_a_id", "listing_b_id", "winner_id", "elo_a_before",
                               "elo_b_before", "elo_a_after", "elo_b_after")),
+    "rejected_comparisons": TableSpec("rejected_comparisons", RAW_SCHEMAS["comparisons"]),
 }
 
 

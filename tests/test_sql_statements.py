@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from estatelake.plans import (builds, details, history, model, oracles, predictions, quality, ratings,
-                              search, worklists)
+from estatelake.plans import (builds, details, history, model, oracles, predictions, quality, ratings, search,
+                              upkeep, worklists)
 from estatelake.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -25,7 +25,7 @@ QUERIES = {
     "retain_runs": model.retain_runs,
     "run_metrics_weekly": model.run_metrics_weekly,
     "ingest_run_summary": details.ingest_run_summary,
-    "prune_quality_logs": quality.prune_quality_logs,
+    "prune_quality_logs": upkeep.prune_logs,
     "best_run": model.best_run,
     "status_transitions": details.status_transitions,
     "unaccepted_domain_values": quality.unaccepted_domain_values,
