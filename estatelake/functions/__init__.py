@@ -1 +1 @@
-"""Scalar column functions: number coercion, formatting, date parsing and encodings."""
+"""Scalar column functions: numbers from dirty values."""

@@ -1,19 +1,18 @@
 """Table mutations expressed as ``(current state, change) -> next state``.
 
-Parquet files are immutable, so an upsert returns the table's next state and the caller writes
+Parquet files are immutable, so a change returns the table's next state and the caller writes
 it as a new snapshot.  All operators are set-based: one anti-join and one union per step, never
 a row-by-row loop.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.operators.ranking import global_row_number, pick_max
+from estatelake.operators.ranking import pick_max
 
 
 class SchemaDrift(ValueError):
@@ -27,27 +26,6 @@ def any_null(keys: Sequence[str]) -> Column:
     return cond
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-           rank: Sequence[Column], columns: Sequence[str] | None = None) -> DataFrame:
-    """Insert or replace rows of ``batch`` into ``target`` by ``keys``.
-
-    Within the batch the row with the greatest ``rank`` wins per key (the last write).  Keys
-    compare with ``=``, so a row with a NULL key part never matches another: such rows are
-    inserted as they come, copies included, in both target and batch.
-    """
-    keys = list(keys)
-    columns = list(columns or batch.columns)
-    nulls = any_null(keys)
-    winners = pick_max(batch.where(~nulls), keys, rank, [c for c in columns if c not in keys])
-    fresh = winners.select(*columns).unionByName(batch.where(nulls).select(*columns))
-    if target is None:
-        return fresh
-    kept = (target.where(~nulls).select(*columns)
-            .join(winners.select(*keys), keys, "left_anti")
-            .unionByName(target.where(nulls).select(*columns)))
-    return kept.unionByName(fresh)
-
-
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                      first: Column | None = None) -> DataFrame:
     """Add batch rows whose key is not in ``target``; existing rows keep their values.
@@ -66,32 +44,6 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return target.unionByName(new.select(*cols))
 
 
-def expire_unseen(search: DataFrame, now: dt.datetime, days: int = 7,
-                  seen_col: str = "last_seen_at", flag_col: str = "is_active") -> DataFrame:
-    """Clear the active flag of rows last seen strictly more than ``days`` before ``now``."""
-    cutoff = F.lit(now) - F.make_dt_interval(F.lit(days))
-    expired = F.col(seen_col) < cutoff
-    return search.withColumn(flag_col, F.when(expired, F.lit(False)).otherwise(F.col(flag_col)))
-
-
-def expired_rows(search: DataFrame, now: dt.datetime, days: int = 7,
-                 seen_col: str = "last_seen_at") -> DataFrame:
-    """Rows that are expired at ``now`` whether or not they were already inactive."""
-    cutoff = F.lit(now) - F.make_dt_interval(F.lit(days))
-    return search.where(F.col(seen_col) < cutoff)
-
-
-def cascade_stale(child: DataFrame, parent: DataFrame, key: str = "global_id",
-                  parent_flag: str = "is_active", child_flag: str = "is_stale") -> DataFrame:
-    """Flag child rows whose parent row is inactive; children without a parent are untouched."""
-    inactive = (parent.where(~F.col(parent_flag)).select(key).distinct()
-                .withColumn("__inactive", F.lit(True)))
-    joined = child.join(inactive, key, "left")
-    return (joined.withColumn(child_flag, F.when(F.col("__inactive"), F.lit(True))
-                              .otherwise(F.col(child_flag)))
-            .select(*child.columns))
-
-
 def schema_differences(expected, actual) -> list[tuple[str, str, str | None, str | None]]:
     """(column, kind, expected type, actual type) for missing, extra and retyped columns."""
     exp = {f.name: f.dataType.simpleString() for f in expected.fields}
@@ -126,35 +78,3 @@ def incremental_merge(target: DataFrame | None, source: DataFrame, key: str = "g
     changed = source.where(F.col(mark_col) > F.lit(mark))
     kept = target.join(changed.select(key), key, "left_anti")
     return kept.unionByName(changed)
-
-
-def retention_delete(df: DataFrame, ts_col: str, now: dt.datetime, days: int = 7) -> DataFrame:
-    """Keep rows created at or after ``now - days``; rows without a time stay."""
-    cutoff = F.lit(now) - F.make_dt_interval(F.lit(days))
-    return df.where(F.col(ts_col).isNull() | (F.col(ts_col) >= cutoff))
-
-
-def dedup_keep_latest(df: DataFrame, key: str, ts_col: str, tie_col: str) -> DataFrame:
-    """One row per key: newest ``ts_col`` with NULL first, then greatest ``tie_col``.
-    Exact copies collapse."""
-    rank = [F.col(ts_col).isNull(), F.col(ts_col), F.col(tie_col)]
-    return pick_max(df, [key], rank).select(*df.columns)
-
-
-def append_with_ids(log: DataFrame, batch: DataFrame, order: Sequence[Column],
-                    required: Sequence[str], now: dt.datetime | None = None,
-                    id_col: str = "id", time_col: str = "created_at") -> tuple[DataFrame, DataFrame]:
-    """Append ``batch`` to ``log`` with ids continuing after the log's maximum.
-
-    Ids follow ``order`` (which must be total).  Rows missing a required field are rejected
-    and returned separately; a missing time becomes ``now``.  Returns (new log, rejected).
-    """
-    missing = any_null(required)
-    rejected = batch.where(missing)
-    accepted = batch.where(~missing)
-    if now is not None:
-        accepted = accepted.withColumn(time_col, F.coalesce(F.col(time_col), F.lit(now)))
-    top = log.agg(F.max(id_col)).first()[0] or 0
-    numbered = global_row_number(accepted, order, "__pos")
-    appended = numbered.withColumn(id_col, F.lit(top) + F.col("__pos")).select(*log.columns)
-    return log.unionByName(appended), rejected

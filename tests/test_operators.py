@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 
+from estatelake.functions.scalars import finite_double, safe_int
 from estatelake.operators.gaps import gap_sessions
 from estatelake.operators.stats import exact_median, ordered_cumsum, running_max_before
 from estatelake.plans import mart, matching, texts
@@ -172,3 +173,13 @@ def test_near_duplicates_on_built_texts(spark):
 def test_rating_sample_numbers_only_as_many_listings_as_it_holds(spark, sf001):
     plan = mart.refresh_rating_sample(spark, sf001, size=70)._jdf.queryExecution().optimizedPlan().toString()
     assert "GlobalLimit 70" in plan[plan.index("Window"):]
+
+
+def test_numbers_from_dirty_values(spark):
+    values = [("12", 12, 12.0), (" -7.9 ", -7, -7.9), ("1e3", 1000, 1000.0), ("NaN", None, None), ("1900-1910", None, None),
+              ("", None, None), (None, None, None), ("1e999", None, None), ("9007199254740993", 9007199254740993, 2.0 ** 53)]
+    rows = spark.createDataFrame(values, "v string, whole bigint, number double").select(
+        "whole", "number", safe_int("v"), finite_double("v")).collect()
+    assert [(r[2], r[3]) for r in rows] == [(r[0], r[1]) for r in rows]
+    numbers = spark.createDataFrame([(1.5,), (float("nan"),), (float("inf"),), (None,)], "v double")
+    assert [r[0] for r in numbers.select(finite_double("v", text=False)).collect()] == [1.5, None, None, None]
