@@ -15,6 +15,7 @@ every ``MERGE_EVERY`` batches.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,19 @@ SESSION_BUCKETS = ("search_id string, bucket bigint, first_at timestamp, last_at
 LEDGER = "global_id string, notified_at timestamp"
 
 MERGE_EVERY = 50              # batches whose rows readers merge before they are written as one snapshot
+CATCH_UP_BATCHES = 8          # batches in which a whole table is read, however many files it has
 
 
-def stream_source(spark: SparkSession, base: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A raw table read as a file stream under its declared schema, in file order."""
-    return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(raw_path(base, table) + "*"))
+def stream_source(spark: SparkSession, base: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A raw table read as a file stream under its declared schema, in file order.
+
+    Every batch reads the state that it renews, so by default batches grow with the number of files:
+    a run over a whole table then takes time in proportion to its rows."""
+    path = raw_path(base, table) + "*"
+    if files_per_trigger is None:
+        files = spark.read.schema(RAW_SCHEMAS[table]).parquet(path).inputFiles()
+        files_per_trigger = max(1, math.ceil(len(files) / CATCH_UP_BATCHES))
+    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
 def _read(wh: Warehouse, name: str, ddl: str | Callable[[], DataFrame]) -> DataFrame:
@@ -145,7 +152,7 @@ FETCH_COLUMNS = ["fetch_id", "requested_id", "fetched_at", "error", *FLAT_COLUMN
 
 
 def flatten_fetches(batch: DataFrame) -> DataFrame:
-    """Successful, requested fetches of a batch of raw records as flat rows."""
+    """Successful, requested fetches of raw records, also of a stream of them, as flat rows."""
     batch.createOrReplaceTempView("fetch_batch_raw")
     return batch.sparkSession.sql(f"""
         SELECT fetch_id, requested_id, fetched_at, error, {FLATTEN_SELECT}
@@ -200,9 +207,8 @@ def stream_listing_refresh(spark: SparkSession, base: str, state_dir: str | None
             wh.write("listings_mart", latest(wh.read("listings_mart").unionByName(rows)) if whole else rows, added=not whole)
         return run
 
-    run_available(stream_source(spark, base, "listing_records"),
-                  apply_once(wh, "fetch_state", lambda batch, _: merge_fetches(flatten_fetches(batch)),
-                             refresh("fetch_state"), merge_fetches),
+    run_available(flatten_fetches(stream_source(spark, base, "listing_records")),
+                  apply_once(wh, "fetch_state", lambda batch, _: merge_fetches(batch), refresh("fetch_state"), merge_fetches),
                   f"{state_dir}/checkpoints/listing_records")
     price_history_stream(spark, base, state_dir, refresh("price_state"))
     if not wh.exists("listings_mart"):

@@ -40,3 +40,13 @@ def test_batches_add_up_to_the_batch_tables(spark, sf001, arriving, monkeypatch,
     # nothing new has arrived
     assert normalised(jobs.stream_listing_refresh(spark, arriving, state).collect()) == found
     assert len(wh.snapshots("price_state")) == 3
+
+
+def test_many_files_are_read_in_few_batches(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/price_events.parquet")
+    rows.repartition(20, "fetch_id").write.parquet(f"{tmp_path}/price_events.parquet")
+    wh = jobs.price_history_stream(spark, str(tmp_path), f"{tmp_path}/state")
+    assert 1 < len(wh.snapshots("price_state")) <= jobs.CATCH_UP_BATCHES
+    expected = history.ingest_price_history(spark, sf001)
+    found = jobs.history_from_state(wh.read("price_state")).select(*expected.columns)
+    assert normalised(found.collect()) == normalised(expected.collect())
