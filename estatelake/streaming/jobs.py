@@ -34,8 +34,7 @@ from estatelake.sources.warehouse import Warehouse
 
 PRICE_STATE = ("global_id string, price bigint, human_price string, date string, timestamp string, "
                "source string, status string, fetch_id bigint, fetched_at timestamp")
-SESSION_BUCKETS = ("search_id string, bucket bigint, first_at timestamp, last_at timestamp, "
-                   "responses bigint, failed bigint")
+RESPONSES = "response_id bigint, search_id string, fetched_at timestamp, http_status int"
 LEDGER = "global_id string, notified_at timestamp"
 
 MERGE_EVERY = 50              # batches whose rows readers merge before they are written as one snapshot
@@ -294,12 +293,6 @@ def hourly_counts_live(events: DataFrame, lateness_hours: int = 6) -> DataFrame:
 
 # ---------------------------------------------------------------- search sessions
 
-BUCKET_MERGE_SQL = """
-SELECT search_id, bucket, min(first_at) AS first_at, max(last_at) AS last_at,
-       CAST(sum(responses) AS BIGINT) AS responses, CAST(sum(failed) AS BIGINT) AS failed
-FROM {rows} GROUP BY search_id, bucket
-"""
-
 SESSIONS_SQL = """
 WITH marked AS (
   SELECT *, CASE WHEN unix_micros(first_at) - unix_micros(lag(last_at) OVER w) <= {width}
@@ -317,20 +310,14 @@ FROM numbered GROUP BY search_id, session
 
 def session_buckets(responses: DataFrame, gap_hours: int) -> DataFrame:
     """Responses folded into per-(search, gap-wide time bucket) aggregates.  Two responses in one
-    bucket are at most one gap apart, so buckets never split a session and merging them is order
-    free."""
+    bucket are at most one gap apart, so buckets never split a session."""
     width = int(gap_hours) * 3600 * 1_000_000
-    responses.createOrReplaceTempView("session_batch")
-    return merge_session_buckets(responses.sparkSession.sql(f"""
+    responses.createOrReplaceTempView("session_responses")
+    return responses.sparkSession.sql(f"""
         SELECT search_id, floor(unix_micros(fetched_at) / {width}) AS bucket,
-               fetched_at AS first_at, fetched_at AS last_at, 1L AS responses,
-               CAST(http_status <> 200 AS BIGINT) AS failed
-        FROM session_batch WHERE fetched_at IS NOT NULL"""))
-
-
-def merge_session_buckets(rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView("session_bucket_rows")
-    return rows.sparkSession.sql(BUCKET_MERGE_SQL.format(rows="session_bucket_rows"))
+               min(fetched_at) AS first_at, max(fetched_at) AS last_at, count(*) AS responses,
+               count_if(http_status <> 200) AS failed
+        FROM session_responses WHERE fetched_at IS NOT NULL GROUP BY ALL""")
 
 
 def sessions_from_buckets(buckets: DataFrame, gap_hours: int) -> DataFrame:
@@ -363,12 +350,21 @@ FROM numbered GROUP BY search_id, session
 """
 
 
+def merge_responses(rows: DataFrame) -> DataFrame:
+    """Every stored response once."""
+    return rows.dropDuplicates(["response_id"])
+
+
 def stream_search_sessions(spark: SparkSession, base: str, gap_hours: int = 2) -> DataFrame:
-    """Stream stored search responses (each stored response once) into session buckets and
-    report the sessions of every saved search, late responses included."""
+    """Stream stored search responses and report the sessions of every saved search, late responses
+    included.
+
+    The state table holds the times of all responses, each stored response once, so that the stream
+    itself need not remember which ones it has seen."""
     state_dir = run_dir(spark, "search-sessions")
     wh = Warehouse(spark, f"{state_dir}/tables")
-    run_available(stream_source(spark, base, "search_pages").dropDuplicates(["response_id"]),
-                  apply_once(wh, "session_buckets", lambda batch, _: session_buckets(batch, gap_hours),
-                             combine=merge_session_buckets), f"{state_dir}/checkpoints/search_pages")
-    return sessions_from_buckets(merge_session_buckets(_read(wh, "session_buckets", SESSION_BUCKETS)), gap_hours)
+    columns = [c.split(" ")[0] for c in RESPONSES.split(", ")]
+    run_available(stream_source(spark, base, "search_pages").select(*columns),
+                  apply_once(wh, "responses", lambda batch, _: merge_responses(batch), combine=merge_responses),
+                  f"{state_dir}/checkpoints/search_pages")
+    return sessions_from_buckets(session_buckets(merge_responses(_read(wh, "responses", RESPONSES)), gap_hours), gap_hours)

@@ -7,7 +7,7 @@ import pytest
 from estatelake.plans import history, mart
 from estatelake.sources.warehouse import Warehouse
 from estatelake.streaming import jobs
-from tests.compare import normalised
+from tests.compare import duckdb_rows, normalised
 
 
 @pytest.fixture
@@ -50,3 +50,16 @@ def test_many_files_are_read_in_few_batches(spark, sf001, tmp_path):
     expected = history.ingest_price_history(spark, sf001)
     found = jobs.history_from_state(wh.read("price_state")).select(*expected.columns)
     assert normalised(found.collect()) == normalised(expected.collect())
+
+
+def test_sessions_count_responses_stored_in_several_files_once(spark, sf001, tmp_path, monkeypatch):
+    rows = spark.read.parquet(f"{sf001}/search_pages.parquet")
+    for _ in range(2):
+        rows.repartition(2, "response_id").write.mode("append").parquet(f"{tmp_path}/search_pages.parquet")
+    monkeypatch.setattr(jobs, "run_dir", lambda spark, label: f"{tmp_path}/{label}")
+    found = jobs.stream_search_sessions(spark, str(tmp_path))
+    _, expected = duckdb_rows(sf001, jobs.SEARCH_SESSIONS_DUCKDB)
+    assert normalised(found.collect()) == normalised(expected)
+    # only the state table remembers responses, not a second state inside the stream
+    checkpoint = tmp_path / "search-sessions" / "checkpoints" / "search_pages"
+    assert checkpoint.exists() and not (checkpoint / "state").exists()
