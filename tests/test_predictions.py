@@ -97,3 +97,7 @@ def test_train_score_alert_once(spark, store, sf001):
             model.feature_matrix(batch.select("global_id", *model.FEATURES), label=False)).collect()
         assert {r.global_id: 1500 + 100 * r.prediction for r in expected} == {g: elo for g, elo, _ in new}
     assert store.read("scoring_batches").count() == (1 if new else 0)
+
+
+def test_training_rows_are_spread_over_all_cores():
+    assert [model.training_partitions(n, 12) for n in (0, 601, 6_000, 60_000, 900_000)] == [1, 1, 2, 12, 18]
