@@ -24,11 +24,8 @@ DUTCH_MONTHS = ["jan", "feb", "mrt", "apr", "mei", "jun", "jul", "aug", "sep", "
 # greater display price and timestamp text so reruns pick the same row); a row with a NULL key
 # part never matches and is kept once per input row.
 HISTORY_UPSERT_SQL = """
-SELECT w.* FROM (
-  SELECT max_by(named_struct('global_id', global_id, 'price', price, 'human_price', human_price,
-                             'date', date, 'timestamp', timestamp, 'source', source,
-                             'status', status, 'ingested_at', fetched_at),
-                struct(fetched_at, fetch_id, price, human_price, timestamp)) AS w
+SELECT global_id, w.price, w.human_price, date, w.timestamp, source, status, w.fetched_at AS ingested_at FROM (
+  SELECT global_id, date, source, status, max(struct(fetched_at, fetch_id, price, human_price, timestamp)) AS w
   FROM {source}
   WHERE global_id IS NOT NULL AND date IS NOT NULL AND source IS NOT NULL AND status IS NOT NULL
   GROUP BY global_id, date, source, status)

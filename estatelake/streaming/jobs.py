@@ -70,9 +70,10 @@ def apply_once(wh: Warehouse, table: str, merge: Callable[[DataFrame, int], Data
         last = wh.last_batch(table)
         if last is None or batch_id > last:
             # The batch is staged under the state folder and read back in the job's own
-            # session, so it joins the state tables and views of that session.
+            # session, so it joins the state tables and views of that session.  Its rows are dealt
+            # out first: a batch may be one large file, which one task has to read.
             staged = f"{wh.root}/_batches/{table}/{batch_id}"
-            batch.write.mode("overwrite").parquet(staged)
+            batch.hint("rebalance", *batch.columns).write.mode("overwrite").parquet(staged)
             rows = merge(wh.spark.read.parquet(staged), batch_id)
             added = combine is not None and len(wh.current(table)) < MERGE_EVERY
             if combine is not None and not added:
@@ -93,11 +94,8 @@ def run_available(stream: DataFrame, fn, checkpoint: str) -> None:
 # ---------------------------------------------------------------- price history
 
 PRICE_MERGE_SQL = """
-SELECT w.* FROM (
-  SELECT max_by(named_struct('global_id', global_id, 'price', price, 'human_price', human_price,
-                             'date', date, 'timestamp', timestamp, 'source', source,
-                             'status', status, 'fetch_id', fetch_id, 'fetched_at', fetched_at),
-                struct(fetched_at, fetch_id, price, human_price, timestamp)) AS w
+SELECT global_id, w.price, w.human_price, date, w.timestamp, source, status, w.fetch_id, w.fetched_at FROM (
+  SELECT global_id, date, source, status, max(struct(fetched_at, fetch_id, price, human_price, timestamp)) AS w
   FROM {rows}
   WHERE global_id IS NOT NULL AND date IS NOT NULL AND source IS NOT NULL AND status IS NOT NULL
   GROUP BY global_id, date, source, status)

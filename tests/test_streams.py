@@ -52,6 +52,21 @@ def test_many_files_are_read_in_few_batches(spark, sf001, tmp_path):
     assert normalised(found.collect()) == normalised(expected.collect())
 
 
+def test_rows_of_one_large_file_are_merged_by_several_tasks(spark, tmp_path):
+    # made-up events: four fetches of each key, the latest fetch has the greatest price
+    spark.range(0, 400_000, 1, 1).selectExpr(
+        "CAST(id % 100000 AS STRING) AS global_id", "id AS price", "sha1(CAST(id AS STRING)) AS human_price",
+        "'1 jan, 2026' AS date", "'2026-01-01' AS timestamp", "'Portal' AS source", "'asking_price' AS status",
+        "id AS fetch_id", "timestamp_seconds(1767225600 + id) AS fetched_at",
+    ).write.parquet(f"{tmp_path}/price_events.parquet")
+    wh = jobs.price_history_stream(spark, str(tmp_path), f"{tmp_path}/state")
+    assert len(wh.snapshots("price_state")) == 1
+    batch = spark.read.parquet(f"{wh.root}/_batches/price_state/0")
+    assert batch.select("_metadata.file_name").distinct().count() > 1
+    found = jobs.history_from_state(wh.read("price_state"))
+    assert found.selectExpr("count(*)", "min(price)", "max(price)").first() == (100_000, 300_000, 399_999)
+
+
 def test_sessions_count_responses_stored_in_several_files_once(spark, sf001, tmp_path, monkeypatch):
     rows = spark.read.parquet(f"{sf001}/search_pages.parquet")
     for _ in range(2):
